@@ -67,6 +67,11 @@ def rounded_share_pct(cond: Column, decimals: int = 2) -> Column:
 
 
 def round_half_even(c: Column, decimals: int) -> Column:
-    """Round a double half to even on its shortest decimal form."""
-    scaled = c.cast(f"decimal(38,{VALUE_SCALE + 2})")
+    """Round a double half to even on its shortest decimal form.
+
+    The value is first read as a decimal with 18 places, enough for every
+    digit of a double below 10**20, so no earlier rounding step can create a
+    false tie.
+    """
+    scaled = c.cast("decimal(38,18)")
     return F.bround(scaled, decimals).cast("double")
