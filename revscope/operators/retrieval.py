@@ -159,9 +159,13 @@ class SearchIndex:
 def fit_index(docs: DataFrame, stop_words: DataFrame | None, id_column: str = "review_id",
               text_column: str = "corpus", max_terms: int = MAX_TERMS) -> SearchIndex:
     """Fit vocabulary and postings over ``docs(id, text)``."""
-    counts = term_counts(docs, stop_words, id_column, text_column)
+    # Term counts feed both the vocabulary and the weights, and the small
+    # vocabulary is broadcast twice (to documents and to questions): both are
+    # checkpointed to the shared folder so neither is computed twice and a
+    # lost executor does not send the job back to the raw text.
+    counts = term_counts(docs, stop_words, id_column, text_column).checkpoint(eager=True)
     n_docs = docs.select(F.count(F.lit(1))).scalar()
-    vocab = tfidf_vocabulary(counts, n_docs, max_terms)
+    vocab = tfidf_vocabulary(counts, n_docs, max_terms).checkpoint(eager=True)
     postings = build_search_index(counts, vocab, id_column)
     return SearchIndex(vocab, postings, docs.select(id_column), id_column)
 
@@ -216,6 +220,9 @@ def search(questions: DataFrame, index: SearchIndex, stop_words: DataFrame | Non
     """``(query id, rank, doc id, relevance)``: the k best rows per usable question.
 
     k is the question's ``k_column`` value, or ``default_k`` when null or absent.
+    A question without any positive relevance gets the k lowest ids at
+    relevance 0. Both candidate sets are merged in one per-question window
+    (at most ``2 k`` rows each), so scoring runs once.
     """
     doc_id = index.id_column
     qs = usable_questions(questions, id_column, text_column)
@@ -225,23 +232,24 @@ def search(questions: DataFrame, index: SearchIndex, stop_words: DataFrame | Non
     max_k = wanted.agg(F.max("_k")).first()[0] or default_k
 
     scores = cosine_scores(questions, index, stop_words, id_column, text_column)
-    rel = scores.select(id_column, doc_id, round_half_even(F.col("score"), 3).alias("relevance"))
-    rel = rel.filter(F.col("relevance") > 0)
+    rel = (scores.select(id_column, doc_id, round_half_even(F.col("score"), 3).alias("relevance"))
+                 .filter(F.col("relevance") > 0))
     w = Window.partitionBy(id_column).orderBy(F.col("relevance").desc(), F.col(doc_id).asc())
     # A constant limit lets Spark keep only the best max_k rows per question
     # in each task before the shuffle.
-    best = rel.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= max_k)
-    hits = (best.join(wanted, id_column)
-                .filter(F.col("rank") <= F.col("_k"))
-                .select(id_column, F.col("rank").cast("int"), doc_id, "relevance"))
+    best = (rel.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= max_k)
+               .withColumn("_positive", F.lit(True)))
 
-    # Questions without any positive score get the k lowest ids at relevance 0.
     lowest = (index.doc_ids.select(doc_id).distinct().orderBy(doc_id).limit(max_k)
-              .withColumn("rank", F.row_number().over(Window.orderBy(doc_id)).cast("int")))
-    missing = wanted.join(hits.select(id_column).distinct(), id_column, "left_anti")
+              .withColumn("rank", F.row_number().over(Window.orderBy(doc_id))))
     ranks = F.when(F.col("_k") >= 1, F.sequence(F.lit(1), F.col("_k"))).otherwise(F.array().cast("array<int>"))
-    fallback = (missing.select(id_column, F.explode(ranks).alias("rank"))
-                       .join(F.broadcast(lowest), "rank")
-                       .select(id_column, F.col("rank").cast("int"), doc_id,
-                               F.lit(0.0).alias("relevance")))
-    return hits.unionByName(fallback)
+    fallback = (wanted.select(id_column, F.explode(ranks).alias("rank"))
+                      .join(F.broadcast(lowest), "rank")
+                      .select(id_column, doc_id, F.lit(0.0).alias("relevance"), "rank",
+                              F.lit(False).alias("_positive")))
+
+    both = best.unionByName(fallback).join(wanted, id_column)
+    any_positive = F.max(F.col("_positive")).over(Window.partitionBy(id_column))
+    return (both.withColumn("_any", any_positive)
+                .filter((F.col("_positive") == F.col("_any")) & (F.col("rank") <= F.col("_k")))
+                .select(id_column, F.col("rank").cast("int"), doc_id, "relevance"))
