@@ -207,7 +207,9 @@ def cosine_scores(questions: DataFrame, index: SearchIndex, stop_words: DataFram
                   id_column: str = "query_id", text_column: str = "query") -> DataFrame:
     """``(query id, doc id, score)`` for every pair sharing a term, score > 0, unrounded."""
     doc_id = index.id_column
-    qv = broadcast_if_small(query_vectors(questions, index, stop_words, id_column, text_column))
+    # Checkpointed once: the size check and the join then read the same rows.
+    vectors = query_vectors(questions, index, stop_words, id_column, text_column).checkpoint(eager=True)
+    qv = broadcast_if_small(vectors)
     matched = index.postings.select(doc_id, "term", "weight").join(qv, "term")
     return (matched.groupBy(id_column, doc_id)
                    .agg(F.sum(F.col("qweight") * F.col("weight")).alias("score"))
