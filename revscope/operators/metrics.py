@@ -145,11 +145,14 @@ def leaderboard_stats(df: DataFrame, group: list[str] | None = None, tie: str =
     if _has(df, "star_rating"):
         aggs.append(rounded_mean(F.col("star_rating")).alias("avg_rating"))
     text = "review_text" if _has(df, "review_text") else df.columns[0]
-    aggs.append(F.count(text).alias("review_count"))
+    # Counting a flag instead of the text keeps long texts out of the sort
+    # that the latest-row aggregate needs.
+    aggs.append(F.count_if(F.col("_has_text")).alias("review_count"))
     if _has(df, "sentiment"):
         aggs.append(rounded_share_pct(F.col("sentiment") == POSITIVE).alias("positive_pct"))
         aggs.append(rounded_share_pct(F.col("sentiment") == NEGATIVE).alias("negative_pct"))
-    stats = df.filter(F.col("product_name").isNotNull()).groupBy(*keys).agg(*aggs)
+    slim = df.filter(F.col("product_name").isNotNull()).withColumn("_has_text", F.col(text).isNotNull())
+    stats = slim.groupBy(*keys).agg(*aggs)
     cols = [F.col(k) for k in keys]
     for c in ("category", "brand"):
         if c in latest_fields:
