@@ -86,3 +86,13 @@ def clean_reviews(df: DataFrame, order: list[Column] | None = None,
     """Normalise headers, drop incomplete rows, strip, drop empty texts, de-duplicate."""
     out = strip_fields(drop_incomplete(normalize_columns(df)))
     return dedup_reviews(out, order if order is not None else feed_order(out), within)
+
+
+def ingest_audit(raw: DataFrame, clean: DataFrame) -> DataFrame:
+    """One row: the expected columns the raw table lacks, its rows, and the rows kept."""
+    spark = raw.sparkSession
+    missing = missing_columns(raw)
+    return spark.range(1).select(
+        F.array(*[F.lit(c) for c in missing]).cast("array<string>").alias("missing_columns"),
+        raw.select(F.count(F.lit(1))).scalar().alias("raw_rows"),
+        clean.select(F.count(F.lit(1))).scalar().alias("clean_rows"))

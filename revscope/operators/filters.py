@@ -51,3 +51,16 @@ def scope_products(df: DataFrame, products) -> DataFrame:
     if not values:
         return df.limit(0)
     return df.filter(F.col("product_name").isin(values))
+
+
+def select_columns(df: DataFrame, columns: list[str], key: str | None = "review_id") -> DataFrame:
+    """Keep a chosen, non-empty subset of columns (plus the row key when present).
+
+    Names not in the table are ignored; raises when none of the chosen
+    columns exists, since an empty projection is never a useful review set.
+    """
+    chosen = [c for c in columns if c in df.columns and c != key]
+    if not chosen:
+        raise ValueError("choose at least one existing column")
+    keep = ([key] if key and key in df.columns else []) + chosen
+    return df.select(*keep)

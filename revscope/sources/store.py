@@ -33,3 +33,12 @@ def save_review_store(df: DataFrame, path: str) -> None:
     Text dates are parsed first, so a stored set always holds date-times.
     """
     write_table(parse_dates(df), path)
+
+
+def activate_sample(spark: SparkSession, sample_path: str, active_path: str, fmt: str = "parquet") -> DataFrame:
+    """Load a sample review set from ``sample_path`` and save it as the active store.
+
+    Only ``active_path`` is written; the sample stays as it is.
+    """
+    save_review_store(spark.read.format(fmt).load(sample_path), active_path)
+    return load_review_store(spark, active_path)

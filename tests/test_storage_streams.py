@@ -139,3 +139,17 @@ def test_stream_ingest_matches_batch_and_survives_restart(spark, scratch):
     assert sorted(map(tuple, got.select(*batch.columns).collect())) == sorted(map(tuple, batch.collect()))
     weekly = {(r.week, r.sentiment): r["count"] for r in ingest.weekly_sentiment(spark, out).collect()}
     assert sum(weekly.values()) == 1  # only review 1 has a parseable date among the survivors
+
+
+def test_activate_one_uploaded_table(spark, scratch):
+    raw = spark.createDataFrame(_feed_rows(), FEED_SCHEMA).withColumnRenamed("product_name", " Product_Name")
+    stops = spark.createDataFrame([("and",)], "word string")
+    done = pipeline.activate_dataset(raw, stops, os.path.join(scratch, "active"),
+                                     columns=["product_name", "review_text", "star_rating", "review_date"])
+    assert done.reviews.columns == ["review_id", "product_name", "review_text", "star_rating", "review_date",
+                                    "sentiment", "sentiment_score"]
+    audit = done.audit.first()
+    assert (audit.missing_columns, audit.raw_rows, audit.clean_rows) == ([], 7, 3)
+    assert index_store.load_index(spark, done.index_path) is not None
+    no_text = pipeline.activate_dataset(raw.drop("review_text"), stops, os.path.join(scratch, "active2"))
+    assert no_text.index_path is None and "sentiment" not in no_text.reviews.columns
