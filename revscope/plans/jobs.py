@@ -147,6 +147,13 @@ def merge_feed_into_store(spark: SparkSession, tables_dir: str) -> DataFrame:
                                           stop_words(spark, tables_dir), out).select(*TAGGED_COLUMNS)
 
 
+def feed_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many raw feed rows each cleaning rule drops or repairs."""
+    from revscope.operators.quality import feed_quality_report as report
+
+    return report(feed(spark, tables_dir))
+
+
 def feed_product_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean, tag and rank the raw feed in one job."""
     rows = parse_dates(sentiment.tag_sentiment(cleaning.clean_reviews(feed(spark, tables_dir))))
