@@ -7,7 +7,6 @@ written or compared as a single result.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -109,18 +108,16 @@ def report_tables(reviews: DataFrame, categories=None) -> dict[str, DataFrame]:
 def write_report(reviews: DataFrame, out_dir: str, categories=None) -> DataFrame:
     """Write each report table below ``out_dir`` and return them stacked, read back.
 
-    The scoped reviews are persisted while the eight tables are written, so
-    the scan runs once; each written table replaces the previous report's.
+    Each table is its own aggregate over a column-pruned scan of the scoped
+    reviews (the scope filter reaches the scan); the input is not cached,
+    since a whole-store scope can be far larger than executor memory. Each
+    written table replaces the previous report's.
     """
     spark = reviews.sparkSession
-    scoped = scope_categories(reviews, categories).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        tables = report_tables(scoped)
-        for name, df in tables.items():
-            write_table(df.coalesce(1) if name in ("kpis", "mover_insights", "sentiment_counts") else df,
-                        f"{out_dir}/{name}")
-    finally:
-        scoped.unpersist()
+    tables = report_tables(scope_categories(reviews, categories))
+    for name, df in tables.items():
+        write_table(df.coalesce(1) if name in ("kpis", "mover_insights", "sentiment_counts") else df,
+                    f"{out_dir}/{name}")
     return stack([as_long(name, spark.read.parquet(f"{out_dir}/{name}"), SECTION_KEYS[name])
                   for name in tables])
 
