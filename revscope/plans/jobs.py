@@ -16,6 +16,8 @@ with the explorer's default scope.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +30,8 @@ from revscope.sources.store import load_review_store as _load_store
 from revscope.sources.store import parse_dates, save_review_store
 from revscope.sources.tables import input_fingerprint, read_table, write_table
 
+LOG = logging.getLogger("revscope.jobs")
+
 # The explorer's default scope.
 EXPLORER_CATEGORY = "Kitchen & Dining"
 EXPLORER_SENTIMENT = "NEGATIVE"
@@ -137,8 +141,11 @@ def model_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------- store builds
 
 def build_review_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean, tag and index the feed, writing every stage; logs the raw and clean row counts."""
     out = job_dir(spark, "review_store", tables_dir)
-    return pipeline.build_review_store(feed(spark, tables_dir), stop_words(spark, tables_dir), out).tagged
+    built = pipeline.build_review_store(feed(spark, tables_dir), stop_words(spark, tables_dir), out)
+    LOG.info("review store at %s: %d raw rows, %d clean rows", out, built.raw_rows, built.clean_rows)
+    return built.tagged
 
 
 def merge_feed_into_store(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -356,12 +363,14 @@ def load_or_build_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cosine_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return retrieval.cosine_scores(questions(spark, tables_dir), review_index(spark, tables_dir),
+    """Question-review cosine scores against the store's saved index."""
+    return retrieval.cosine_scores(questions(spark, tables_dir), stored_review_index(spark, tables_dir),
                                    stop_words(spark, tables_dir))
 
 
 def search_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return retrieval.search(questions(spark, tables_dir), review_index(spark, tables_dir),
+    """Each question's top-k reviews from the store's saved index."""
+    return retrieval.search(questions(spark, tables_dir), stored_review_index(spark, tables_dir),
                             stop_words(spark, tables_dir))
 
 
