@@ -77,16 +77,21 @@ def tag_rating_first(df: DataFrame, text_column: str = "review_text",
     text = F.col(text_column) if text_column in df.columns else F.lit(None).cast("string")
     rated = df.withColumn("_r", rating)
     by_rating = (F.col("_r") > 3) | (F.col("_r") < 3)
+    if scorer_factory is None:
+        # Without a classifier every rule is a column expression: one pass.
+        label, score = _lexicon_only(text)
+        return (rated.withColumns({
+            "sentiment": F.when(F.col("_r") > 3, F.lit(POSITIVE)).when(F.col("_r") < 3, F.lit(NEGATIVE))
+                          .otherwise(label),
+            "sentiment_score": F.when(by_rating, F.lit(0.85)).otherwise(score),
+        }).drop("_r"))
+    # With a classifier, the rated rows are split off first so that the
+    # Python scorer only sees the three-star and unrated reviews.
     decided = rated.filter(by_rating).withColumns({
         "sentiment": F.when(F.col("_r") > 3, F.lit(POSITIVE)).otherwise(F.lit(NEGATIVE)),
         "sentiment_score": F.lit(0.85),
     })
-    ambiguous = rated.filter(~by_rating | F.col("_r").isNull())
-    if scorer_factory is None:
-        label, score = _lexicon_only(text)
-        ambiguous = ambiguous.withColumns({"sentiment": label, "sentiment_score": score})
-    else:
-        ambiguous = model_sentiment(ambiguous, scorer_factory, text_column)
+    ambiguous = model_sentiment(rated.filter(~by_rating | F.col("_r").isNull()), scorer_factory, text_column)
     return decided.unionByName(ambiguous).drop("_r")
 
 
