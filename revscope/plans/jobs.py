@@ -410,7 +410,10 @@ def search_documents(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFr
     docs = read_table(spark, tables_dir, "documents").select(
         "doc_id", F.coalesce(F.col("text"), F.lit("")).alias("text"))
     stops = stop_words(spark, tables_dir)
-    index = retrieval.fit_index(docs, stops, "doc_id", "text")
+    fingerprint = input_fingerprint(docs) + ":" + input_fingerprint(stops)
+    index = index_store.load_or_build_index(
+        spark, job_dir(spark, "document_index", tables_dir),
+        lambda: retrieval.fit_index(docs, stops, "doc_id", "text"), fingerprint)
     items = read_table(spark, tables_dir, "benchmark")
     hits = retrieval.search(items, index, stops, id_column="item_id", text_column="text", k_column=None,
                             default_k=k)
