@@ -344,7 +344,7 @@ def search(questions: DataFrame, index: SearchIndex, stop_words: DataFrame | Non
               .withColumn("rank", F.row_number().over(Window.orderBy(doc_id))))
     ranks = F.when(F.col("_k") >= 1, F.sequence(F.lit(1), F.col("_k"))).otherwise(F.array().cast("array<int>"))
     fallback = (wanted.select(id_column, F.explode(ranks).alias("rank"))
-                      .join(F.broadcast(lowest), "rank")
+                      .join(F.broadcast(lowest) if max_k <= BROADCAST_QUERY_ROWS else lowest, "rank")
                       .select(id_column, doc_id, F.lit(0.0).alias("relevance"), "rank",
                               F.lit(False).alias("_positive")))
 

@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from revscope.plans import jobs
-from revscope.reference_sql import all_sql
+from revscope.expected_sql import all_sql
 from tests.compare import diff_rows
 
 JOB_FOR = {"save_review_store": jobs.save_review_store_job}
