@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from revscope.functions.dates import week_start
 from revscope.functions.lexicon import POSITIVE
-from revscope.functions.numbers import round_ratio, share_pct
+from revscope.functions.numbers import VALUE_SCALE, exact_sum, round_ratio
 from revscope.operators.filters import scope_products
 from revscope.operators.metrics import most_reviewed_products
 
@@ -155,3 +155,47 @@ def top_product_price_series(df: DataFrame, n: int = 5) -> DataFrame:
         "price",
         F.greatest(F.lit(0.0), F.lit(0.9) * lo).alias("y_min"),
         (F.lit(1.1) * hi).alias("y_max"))
+
+
+PRICE_MOVER_COLUMNS = ("rank int, product_name string, latest_week date, latest_avg_price double, "
+                       "prev_week date, prev_avg_price double, change_pct double")
+
+
+def price_movers(df: DataFrame, top_n: int = 5) -> DataFrame:
+    """Products whose mean price moved most between their last two observed weeks.
+
+    Weekly means are over dated rows with a price; the change is
+    ``100 * (latest - prev) / prev`` on exact means, rounded half to even to
+    1 decimal (means to 2). Products with fewer than two priced weeks, or a
+    zero mean in the earlier week, are skipped. Ranked by the rounded
+    absolute change, then name.
+    """
+    if not all(c in df.columns for c in ("review_date", "price", "product_name")):
+        return df.sparkSession.createDataFrame([], PRICE_MOVER_COLUMNS)
+    scale = 10 ** VALUE_SCALE
+    weekly = (df.filter(F.col("review_date").isNotNull() & F.col("price").isNotNull()
+                        & F.col("product_name").isNotNull())
+                .groupBy("product_name", week_start(F.col("review_date")).alias("week"))
+                .agg(exact_sum(F.col("price")).alias("_s"), F.count(F.lit(1)).alias("_n")))
+    w = Window.partitionBy("product_name").orderBy(F.col("week").desc())
+    last_two = weekly.withColumn("_i", F.row_number().over(w)).filter(F.col("_i") <= 2)
+    paired = (last_two.groupBy("product_name")
+              .agg(F.max_by(F.struct("week", "_s", "_n"), F.col("_i") == 1).alias("a"),
+                   F.max_by(F.struct("week", "_s", "_n"), F.col("_i") == 2).alias("b"),
+                   F.count(F.lit(1)).alias("_weeks"))
+              .filter((F.col("_weeks") == 2) & (F.col("b._s") != 0)))
+    sa, na, sb, nb = F.col("a._s"), F.col("a._n"), F.col("b._s"), F.col("b._n")
+    # change = 100 (sa/na - sb/nb) / (sb/nb) = 100 (sa nb - sb na) / (na sb)
+    moves = paired.select(
+        "product_name",
+        F.col("a.week").alias("latest_week"),
+        round_ratio(sa, na * F.lit(scale), 2).alias("latest_avg_price"),
+        F.col("b.week").alias("prev_week"),
+        round_ratio(sb, nb * F.lit(scale), 2).alias("prev_avg_price"),
+        round_ratio((sa * nb - sb * na) * 100, na * sb, 1).alias("change_pct"))
+    order = [F.abs(F.col("change_pct")).desc(), F.col("product_name").asc()]
+    top = moves.orderBy(*order).limit(top_n)
+    return (top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
+               .select("rank", "product_name", "latest_week", "latest_avg_price", "prev_week",
+                       "prev_avg_price", "change_pct")
+               .orderBy("rank"))

@@ -268,6 +268,11 @@ def category_sentiment_movers(spark: SparkSession, tables_dir: str) -> DataFrame
     return trends.category_sentiment_movers(store(spark, tables_dir))
 
 
+def price_movers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five products whose weekly mean price moved most between their last two priced weeks."""
+    return trends.price_movers(store(spark, tables_dir))
+
+
 def mover_insights(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trends.mover_insights(trends.sentiment_movers(store(spark, tables_dir)))
 
