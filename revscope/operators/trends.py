@@ -164,7 +164,8 @@ PRICE_MOVER_COLUMNS = ("rank int, product_name string, latest_week date, latest_
 def price_movers(df: DataFrame, top_n: int = 5) -> DataFrame:
     """Products whose mean price moved most between their last two observed weeks.
 
-    Weekly means are over dated rows with a price; the change is
+    Weekly means are over dated rows with a positive price (a zero price is
+    a missing value in review feeds, not a sale at no cost); the change is
     ``100 * (latest - prev) / prev`` on exact means, rounded half to even to
     1 decimal (means to 2). Products with fewer than two priced weeks, or a
     zero mean in the earlier week, are skipped. Ranked by the rounded
@@ -173,7 +174,7 @@ def price_movers(df: DataFrame, top_n: int = 5) -> DataFrame:
     if not all(c in df.columns for c in ("review_date", "price", "product_name")):
         return df.sparkSession.createDataFrame([], PRICE_MOVER_COLUMNS)
     scale = 10 ** VALUE_SCALE
-    weekly = (df.filter(F.col("review_date").isNotNull() & F.col("price").isNotNull()
+    weekly = (df.filter(F.col("review_date").isNotNull() & (F.col("price") > 0)
                         & F.col("product_name").isNotNull())
                 .groupBy("product_name", week_start(F.col("review_date")).alias("week"))
                 .agg(exact_sum(F.col("price")).alias("_s"), F.count(F.lit(1)).alias("_n")))
