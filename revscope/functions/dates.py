@@ -18,21 +18,28 @@ ISO_DATE_TIME = r"^(\d{4})-(\d{2})-(\d{2})(?:[ T](\d{2}):(\d{2}):(\d{2}))?$"
 
 
 def parse_review_date(c: Column) -> Column:
-    """Text to ``timestamp_ntz``; null when the text is not a valid ISO date-time."""
+    """Text to ``timestamp_ntz``; null when the text is not a valid ISO date-time.
+
+    One anchored regular expression checks the layout; the fields are then
+    read at fixed positions, which is far cheaper than a regex per field.
+    Invalid days and times (2026-02-30, 24:00:00) fail in
+    ``try_make_timestamp_ntz``; seconds of 60, which it would roll over, are
+    rejected explicitly.
+    """
     s = strip_ws(c)
     ok = s.rlike(ISO_DATE_TIME)
+    has_time = F.length(s) == 19
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(s, ISO_DATE_TIME, i)
+    def field(start: int, length: int) -> Column:
+        return F.substring(s, start, length).try_cast("int")
 
-    def num(i: int) -> Column:
-        return F.when(part(i) == "", F.lit(0)).otherwise(part(i).cast("int"))
+    def time_field(start: int) -> Column:
+        return F.when(has_time, field(start, 2)).otherwise(F.lit(0))
 
-    ts = F.try_make_timestamp_ntz(
-        num(1), num(2), num(3), num(4), num(5), num(6).cast("decimal(16,6)"))
-    # Seconds of 60 roll over in make_timestamp; reject them like any other
-    # out-of-range field.
-    return F.when(ok & (num(6) < 60), ts)
+    seconds = time_field(18)
+    ts = F.try_make_timestamp_ntz(field(1, 4), field(6, 2), field(9, 2), time_field(12), time_field(15),
+                                  seconds.cast("decimal(16,6)"))
+    return F.when(ok & (seconds < 60), ts)
 
 
 def week_start(ts: Column) -> Column:

@@ -5,7 +5,7 @@ order without moving every row into one task (which an unpartitioned
 ``Window`` does). The frame is range-sorted, each sorted partition numbers its
 own rows, and a table with one row per partition supplies the offsets. Use it
 on aggregated frames (one row per product, say), not on raw rows: the sorted
-frame is checkpointed.
+frame is written once to the shared checkpoint folder.
 
 ``first_n`` and ``last_n`` are top-k cuts that plan as
 ``TakeOrderedAndProject``: each task keeps only its best ``n`` rows.
@@ -16,19 +16,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from revscope.sources.tables import materialize
+
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
 def global_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
     """Add ``name`` = 1-based position of each row in ``order`` (must be a total order)."""
-    # The numbered frame is checkpointed once: a range sort picks its
-    # boundaries from a sample, and recomputing it for the offsets could
-    # sample differently and number the partitions inconsistently.
-    sorted_df = (df.orderBy(*order)
-                   .withColumn("_pid", F.spark_partition_id())
-                   .withColumn("_pos", F.monotonically_increasing_id()
-                               .bitwiseAND(F.lit((1 << _ROW_BITS) - 1)))
-                   .checkpoint(eager=True))
+    # The numbered frame is written once: a range sort picks its boundaries
+    # from a sample, and recomputing it for the offsets could sample
+    # differently and number the partitions inconsistently.
+    sorted_df = materialize(df.orderBy(*order)
+                              .withColumn("_pid", F.spark_partition_id())
+                              .withColumn("_pos", F.monotonically_increasing_id()
+                                          .bitwiseAND(F.lit((1 << _ROW_BITS) - 1))),
+                            "ranked")
     counts = sorted_df.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition: the offset window is tiny by construction.
     offsets = counts.select(

@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 
 from revscope.functions.numbers import round_half_even
 from revscope.functions.text import search_tokens, with_bigrams
+from revscope.sources.tables import materialize
 
 MAX_TERMS = 10_000
 DEFAULT_K = 5
@@ -161,11 +162,11 @@ def fit_index(docs: DataFrame, stop_words: DataFrame | None, id_column: str = "r
     """Fit vocabulary and postings over ``docs(id, text)``."""
     # Term counts feed both the vocabulary and the weights, and the small
     # vocabulary is broadcast twice (to documents and to questions): both are
-    # checkpointed to the shared folder so neither is computed twice and a
-    # lost executor does not send the job back to the raw text.
-    counts = term_counts(docs, stop_words, id_column, text_column).checkpoint(eager=True)
+    # written to the shared folder so neither is computed twice and a lost
+    # executor does not send the job back to the raw text.
+    counts = materialize(term_counts(docs, stop_words, id_column, text_column), "term_counts")
     n_docs = docs.select(F.count(F.lit(1))).scalar()
-    vocab = tfidf_vocabulary(counts, n_docs, max_terms).checkpoint(eager=True)
+    vocab = materialize(tfidf_vocabulary(counts, n_docs, max_terms), "vocabulary")
     postings = build_search_index(counts, vocab, id_column)
     return SearchIndex(vocab, postings, docs.select(id_column), id_column)
 
@@ -216,8 +217,8 @@ def score_pairs(vectors: DataFrame, index: SearchIndex, id_column: str = "query_
 def cosine_scores(questions: DataFrame, index: SearchIndex, stop_words: DataFrame | None,
                   id_column: str = "query_id", text_column: str = "query") -> DataFrame:
     """``(query id, doc id, score)`` for every pair sharing a term, score > 0, unrounded."""
-    # Checkpointed once: the size check and the join then read the same rows.
-    vectors = query_vectors(questions, index, stop_words, id_column, text_column).checkpoint(eager=True)
+    # Written once: the size check and the join then read the same rows.
+    vectors = materialize(query_vectors(questions, index, stop_words, id_column, text_column), "vectors")
     return score_pairs(vectors, index, id_column)
 
 
@@ -323,8 +324,8 @@ def search(questions: DataFrame, index: SearchIndex, stop_words: DataFrame | Non
     wanted = qs.select(id_column, k.alias("_k"))
     max_k = wanted.agg(F.max("_k")).first()[0] or default_k
 
-    # Checkpointed once: size checks and joins then read the same rows.
-    vectors = query_vectors(questions, index, stop_words, id_column, text_column).checkpoint(eager=True)
+    # Written once: size checks and joins then read the same rows.
+    vectors = materialize(query_vectors(questions, index, stop_words, id_column, text_column), "vectors")
     if prune is None:
         pairs = (vectors.join(F.broadcast(index.vocabulary.select("term", "doc_freq")), "term")
                         .agg(F.sum("doc_freq")).first()[0] or 0)

@@ -133,14 +133,17 @@ def numeric_series(df: DataFrame, column: str, group: str | None = "product_name
               .orderBy("review_date", "review_id"))
 
 
-def top_product_price_series(df: DataFrame, n: int = 5) -> DataFrame:
+def top_product_price_series(df: DataFrame, n: int = 5, top: DataFrame | None = None) -> DataFrame:
     """Price points of the ``n`` most-reviewed products against whole days elapsed.
 
     ``day`` counts from the earliest point of all those products; ``y_min`` and
     ``y_max`` are the chart's price range. The product list has ``n`` rows, so
-    the semi-join broadcasts a bounded table.
+    the semi-join broadcasts a bounded table; ``top`` can pass an already
+    computed list of the products.
     """
-    top = most_reviewed_products(df, n).select("product_name")
+    if top is None:
+        top = most_reviewed_products(df, n)
+    top = top.select("product_name").limit(n)
     points = (df.join(F.broadcast(top), "product_name", "left_semi")
                 .filter(F.col("review_date").isNotNull() & F.col("price").isNotNull())
                 .select("review_id", "product_name", "review_date", "price"))

@@ -108,18 +108,38 @@ def report_tables(reviews: DataFrame, categories=None) -> dict[str, DataFrame]:
 def write_report(reviews: DataFrame, out_dir: str, categories=None) -> DataFrame:
     """Write each report table below ``out_dir`` and return them stacked, read back.
 
-    Each table is its own aggregate over a column-pruned scan of the scoped
-    reviews (the scope filter reaches the scan); the input is not cached,
-    since a whole-store scope can be far larger than executor memory. Each
-    written table replaces the previous report's.
+    The leaderboard and the movers are written first; the top and bottom
+    products, the most-reviewed products behind the price series and the
+    insight are then cut from those written tables instead of aggregating the
+    reviews again. The input is not cached, since a whole-store scope can be
+    far larger than executor memory. Each written table replaces the
+    previous report's.
     """
     spark = reviews.sparkSession
-    tables = report_tables(scope_categories(reviews, categories))
-    for name, df in tables.items():
-        write_table(df.coalesce(1) if name in ("kpis", "mover_insights", "sentiment_counts") else df,
-                    f"{out_dir}/{name}")
-    return stack([as_long(name, spark.read.parquet(f"{out_dir}/{name}"), SECTION_KEYS[name])
-                  for name in tables])
+    scoped = scope_categories(reviews, categories)
+
+    def write(name: str, df: DataFrame, small: bool = False) -> DataFrame:
+        write_table(df.coalesce(1) if small else df, f"{out_dir}/{name}")
+        return spark.read.parquet(f"{out_dir}/{name}")
+
+    board = write("product_leaderboard", product_leaderboard(scoped))
+    movers = write("sentiment_movers", sentiment_movers(scoped), small=True)
+    cols = ["rank", "product_name", "avg_rating", "positive_pct", "review_count"]
+    total = board.select(F.count(F.lit(1))).scalar()
+    most = (board.orderBy(F.desc("review_count"), F.asc("product_name")).limit(5)
+                 .select("product_name"))
+    tables = {
+        "kpis": write("kpis", review_kpis(scoped), small=True),
+        "sentiment_counts": write("sentiment_counts", sentiment_counts_dense(scoped), small=True),
+        "category_overview": write("category_overview", category_overview(scoped)),
+        "price_series": write("price_series", top_product_price_series(scoped, 5, most)),
+        "top_products": write("top_products", board.filter(F.col("rank") <= 5).select(*cols), small=True),
+        "bottom_products": write("bottom_products", board.filter(F.col("rank") > total - 5).select(*cols),
+                                 small=True),
+        "sentiment_movers": movers,
+        "mover_insights": write("mover_insights", mover_insights(movers), small=True),
+    }
+    return stack([as_long(name, df, SECTION_KEYS[name]) for name, df in tables.items()])
 
 
 def compare_columns(reviews: DataFrame, products: list[str], columns: list[str] | None = None) -> DataFrame:

@@ -59,3 +59,21 @@ def reads_from(df: DataFrame, path: str) -> bool:
     """True when any file ``df`` reads lies at or below ``path``."""
     root = _bare(path)
     return any(_bare(f) == root or _bare(f).startswith(root + "/") for f in df.inputFiles())
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once as a Parquet table in the shared checkpoint folder and read it back.
+
+    Cuts the lineage like ``checkpoint()``, but computes the plan only once
+    (an unpersisted RDD checkpoint computes it a second time to write the
+    files) and stores columnar, compressed data. Each call writes a new
+    folder below ``<spark.checkpoint.dir>/revscope/materialized``.
+    """
+    import uuid
+
+    from revscope.session import checkpoint_root
+
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/revscope/materialized/{label}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
