@@ -7,8 +7,8 @@ own rows, and a table with one row per partition supplies the offsets. Use it
 on aggregated frames (one row per product, say), not on raw rows: the sorted
 frame is written once to the shared checkpoint folder.
 
-``first_n`` and ``last_n`` are top-k cuts that plan as
-``TakeOrderedAndProject``: each task keeps only its best ``n`` rows.
+``first_n`` is a top-k cut that plans as ``TakeOrderedAndProject``: each
+task keeps only its best ``n`` rows.
 """
 
 from __future__ import annotations

@@ -31,9 +31,6 @@ from revscope.operators.trends import (
 )
 from revscope.sources.tables import write_table
 
-LONG_SCHEMA = "section string, row_key string, metric string, value string"
-
-
 def as_long(section: str, df: DataFrame, key_columns: list[str]) -> DataFrame:
     """One row per (row, non-key column): the value rendered as a string."""
     keys = [c for c in key_columns if c in df.columns]
