@@ -39,9 +39,6 @@ from revscope.sources.tables import materialize
 
 MAX_TERMS = 10_000
 DEFAULT_K = 5
-# Stop-word lists up to this size are applied as an in-memory set inside the
-# tokenising expression; longer lists are applied with an anti-join.
-STOP_WORDS_INLINE_LIMIT = 50_000
 # Question-term tables up to this many rows are broadcast to the postings.
 BROADCAST_QUERY_ROWS = 2_000_000
 
@@ -74,25 +71,19 @@ def search_corpus(df: DataFrame, id_column: str = "review_id", text_column: str
 
 # --------------------------------------------------------------------------- terms
 
-def stop_word_list(stop_words: DataFrame, limit: int = STOP_WORDS_INLINE_LIMIT) -> list[str] | None:
-    """The stop words as a Python list when there are at most ``limit``; else None."""
-    rows = stop_words.select("word").dropna().distinct().limit(limit + 1).collect()
-    if len(rows) > limit:
-        return None
-    return sorted(r["word"] for r in rows)
+def _kept_tokens(docs: DataFrame, id_column: str, text_column: str, stop_words: DataFrame | None) -> DataFrame:
+    """``(id, tokens)``: each row's search tokens in order, stop words removed.
 
-
-def _kept_tokens_inline(docs: DataFrame, id_column: str, text_column: str, stops: list[str]) -> DataFrame:
-    tokens = search_tokens(F.col(text_column))
-    if stops:
-        # A long IN list is planned as a hash set lookup.
-        tokens = F.filter(tokens, lambda t: ~t.isin(stops))
-    return docs.select(id_column, tokens.alias("tokens"))
-
-
-def _kept_tokens_join(docs: DataFrame, id_column: str, text_column: str, stop_words: DataFrame) -> DataFrame:
+    Tokens are exploded with their positions and stop words removed by an
+    anti-join (the stop-word table is broadcast after a size check, so it
+    never passes through the driver); the kept tokens are then regrouped per
+    row. Rows arrive hash-partitioned by id, which the broadcast join keeps,
+    so the regrouping needs no further shuffle.
+    """
+    if stop_words is None:
+        return docs.select(id_column, search_tokens(F.col(text_column)).alias("tokens"))
     exploded = docs.select(id_column, F.posexplode(search_tokens(F.col(text_column))).alias("pos", "tok"))
-    stops = stop_words.select(F.col("word").alias("tok")).dropna().distinct()
+    stops = broadcast_if_small(stop_words.select(F.col("word").alias("tok")).dropna().distinct())
     kept = exploded.join(stops, "tok", "left_anti")
     return (kept.groupBy(id_column)
                 .agg(F.sort_array(F.collect_list(F.struct("pos", "tok"))).alias("_p"))
@@ -100,12 +91,8 @@ def _kept_tokens_join(docs: DataFrame, id_column: str, text_column: str, stop_wo
 
 
 def terms_per_row(docs: DataFrame, id_column: str, text_column: str, stop_words: DataFrame | None) -> DataFrame:
-    if stop_words is None:
-        kept = _kept_tokens_inline(docs, id_column, text_column, [])
-    else:
-        stops = stop_word_list(stop_words)
-        kept = (_kept_tokens_inline(docs, id_column, text_column, stops) if stops is not None
-                else _kept_tokens_join(docs, id_column, text_column, stop_words))
+    """``(id, term)``: kept tokens plus each pair of neighbouring kept tokens."""
+    kept = _kept_tokens(docs, id_column, text_column, stop_words)
     return kept.select(id_column, F.explode(with_bigrams(F.col("tokens"))).alias("term"))
 
 
