@@ -26,9 +26,8 @@ from revscope.operators import approx, cleaning, filters, metrics, profiles, ret
 from revscope.plans import pipeline, uploads, views
 from revscope.session import job_dir
 from revscope.sources import index_store
-from revscope.sources.store import load_review_store as _load_store
 from revscope.sources.store import parse_dates, save_review_store
-from revscope.sources.tables import input_fingerprint, read_table, write_table
+from revscope.sources.tables import input_fingerprint, read_table, spread, write_table
 
 LOG = logging.getLogger("revscope.jobs")
 
@@ -50,16 +49,18 @@ UPLOAD_COLUMNS = ["upload_id", "line_no", "product_name", "category", "review_te
 # --------------------------------------------------------------------------- inputs
 
 def tagged(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "tagged_reviews")
+    """The stored reviews as stored (text dates)."""
+    return spread(read_table(spark, tables_dir, "tagged_reviews"))
 
 
 def store(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored reviews with parsed dates."""
-    return _load_store(spark, f"{tables_dir.rstrip('/')}/tagged_reviews.parquet")
+    return parse_dates(tagged(spark, tables_dir))
 
 
 def feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "review_feed")
+    """The raw review feed."""
+    return spread(read_table(spark, tables_dir, "review_feed"))
 
 
 def stop_words(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -71,7 +72,8 @@ def questions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def upload_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "uploads")
+    """The uploaded review files, one ``upload_id`` per file."""
+    return spread(read_table(spark, tables_dir, "uploads"))
 
 
 # --------------------------------------------------------------------------- store and sources
@@ -412,7 +414,7 @@ def answer_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def search_documents(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """Batch search of ``documents`` with ``benchmark`` items as the questions."""
-    docs = read_table(spark, tables_dir, "documents").select(
+    docs = spread(read_table(spark, tables_dir, "documents")).select(
         "doc_id", F.coalesce(F.col("text"), F.lit("")).alias("text"))
     stops = stop_words(spark, tables_dir)
     fingerprint = input_fingerprint(docs) + ":" + input_fingerprint(stops)

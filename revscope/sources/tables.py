@@ -14,6 +14,21 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input that arrives in fewer splits than the cluster has cores.
+
+    A table stored as a few unsplittable pieces (one row group, one
+    compressed file) would run every per-row step before the first shuffle
+    in a handful of tasks. Such inputs are redistributed round-robin over the
+    default parallelism; inputs with enough splits are returned unchanged,
+    so large tables never pay an extra shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write ``df`` to ``path``, replacing whatever was stored there.
 
