@@ -100,12 +100,22 @@ def sentiment_counts_dense(df: DataFrame) -> DataFrame:
     return stacked.orderBy("_order").drop("_order")
 
 
-def category_overview(df: DataFrame) -> DataFrame:
+def _text_count(text_present: bool, text: str = "review_text") -> Column:
+    """Aggregate: rows with non-null text.
+
+    With ``text_present`` (an input whose texts are never null, such as a
+    cleaned set) it counts rows, so the scan never reads the text column,
+    usually the bulk of a review table.
+    """
+    return F.count(F.lit(1)) if text_present else F.count(text)
+
+
+def category_overview(df: DataFrame, text_present: bool = False) -> DataFrame:
     """Per category: distinct products, non-null texts, mean price and rating to 2 decimals."""
     return (df.filter(F.col("category").isNotNull())
               .groupBy("category")
               .agg(F.count_distinct("product_name").alias("products"),
-                   F.count("review_text").alias("reviews"),
+                   _text_count(text_present).alias("reviews"),
                    rounded_mean(F.col("price")).alias("avg_price"),
                    rounded_mean(F.col("star_rating")).alias("avg_rating"))
               .orderBy(F.desc("reviews"), "category"))
@@ -130,7 +140,8 @@ LEADERBOARD_COLUMNS = ("rank", "product_name", "category", "brand", "latest_pric
                        "review_count", "positive_pct", "negative_pct")
 
 
-def leaderboard_stats(df: DataFrame, group: list[str] | None = None, tie: str = "review_id") -> DataFrame:
+def leaderboard_stats(df: DataFrame, group: list[str] | None = None, tie: str = "review_id",
+                      text_present: bool = False) -> DataFrame:
     """Unranked leaderboard figures per product (and optional outer ``group``).
 
     One aggregate: the latest row is picked with ``max_by`` on
@@ -146,12 +157,14 @@ def leaderboard_stats(df: DataFrame, group: list[str] | None = None, tie: str =
         aggs.append(rounded_mean(F.col("star_rating")).alias("avg_rating"))
     text = "review_text" if _has(df, "review_text") else df.columns[0]
     # Counting a flag instead of the text keeps long texts out of the sort
-    # that the latest-row aggregate needs.
+    # that the latest-row aggregate needs; with ``text_present`` the flag is
+    # constant and the text column is not read at all.
     aggs.append(F.count_if(F.col("_has_text")).alias("review_count"))
     if _has(df, "sentiment"):
         aggs.append(rounded_share_pct(F.col("sentiment") == POSITIVE).alias("positive_pct"))
         aggs.append(rounded_share_pct(F.col("sentiment") == NEGATIVE).alias("negative_pct"))
-    slim = df.filter(F.col("product_name").isNotNull()).withColumn("_has_text", F.col(text).isNotNull())
+    has_text = F.lit(True) if text_present and _has(df, "review_text") else F.col(text).isNotNull()
+    slim = df.filter(F.col("product_name").isNotNull()).withColumn("_has_text", has_text)
     stats = slim.groupBy(*keys).agg(*aggs)
     cols = [F.col(k) for k in keys]
     for c in ("category", "brand"):
@@ -175,33 +188,33 @@ def _leaderboard_select(ranked: DataFrame, group: list[str] | None = None) -> Da
     return ranked.select(*cols)
 
 
-def product_leaderboard(df: DataFrame) -> DataFrame:
+def product_leaderboard(df: DataFrame, text_present: bool = False) -> DataFrame:
     """Per product: latest category, brand and price, mean rating, review count, shares, rank."""
     if not _has(df, "product_name"):
         return df.sparkSession.createDataFrame([], "rank int, product_name string")
-    stats = leaderboard_stats(df)
+    stats = leaderboard_stats(df, text_present=text_present)
     return _leaderboard_select(global_rank(stats, leaderboard_order(stats))).orderBy("rank")
 
 
-def compare_products(df: DataFrame, product_names: list[str]) -> DataFrame:
+def compare_products(df: DataFrame, product_names: list[str], text_present: bool = False) -> DataFrame:
     """Leaderboard rows for the listed products only, renumbered in leaderboard order.
 
     The product filter is applied before the aggregate and reaches the scan.
     """
     scoped = df.filter(F.col("product_name").isin(list(product_names))) if product_names else df.limit(0)
-    return product_leaderboard(scoped)
+    return product_leaderboard(scoped, text_present)
 
 
-def top_products(df: DataFrame, n: int = 5) -> DataFrame:
+def top_products(df: DataFrame, n: int = 5, text_present: bool = False) -> DataFrame:
     """The ``n`` best-placed leaderboard rows."""
-    stats = leaderboard_stats(df)
+    stats = leaderboard_stats(df, text_present=text_present)
     top = first_n(stats, leaderboard_order(stats), n)
     return top.select("rank", "product_name", "avg_rating", "positive_pct", "review_count").orderBy("rank")
 
 
-def bottom_products(df: DataFrame, n: int = 5) -> DataFrame:
+def bottom_products(df: DataFrame, n: int = 5, text_present: bool = False) -> DataFrame:
     """The ``n`` lowest-placed leaderboard rows, listed best-first with their ranks."""
-    stats = leaderboard_stats(df)
+    stats = leaderboard_stats(df, text_present=text_present)
     reverse = [F.col("avg_rating").asc_nulls_first(), F.col("product_name").desc()]
     total = stats.select(F.count(F.lit(1))).scalar()
     bottom = first_n(stats, reverse, n, name="_from_end")
@@ -210,9 +223,9 @@ def bottom_products(df: DataFrame, n: int = 5) -> DataFrame:
                   .orderBy("rank"))
 
 
-def most_reviewed_products(df: DataFrame, n: int = 5) -> DataFrame:
+def most_reviewed_products(df: DataFrame, n: int = 5, text_present: bool = False) -> DataFrame:
     """The ``n`` products with the most non-null texts, ties by name."""
     counts = (df.filter(F.col("product_name").isNotNull())
-                .groupBy("product_name").agg(F.count("review_text").alias("review_count")))
+                .groupBy("product_name").agg(_text_count(text_present).alias("review_count")))
     top = first_n(counts, [F.desc("review_count"), F.asc("product_name")], n)
     return top.select("rank", "product_name", "review_count").orderBy("rank")

@@ -31,6 +31,11 @@ from revscope.sources.tables import input_fingerprint, read_table, spread, write
 
 LOG = logging.getLogger("revscope.jobs")
 
+# The stored review set never holds a null review text (it is written by the
+# cleaning step, which drops them), so review counts over it need not read
+# the text column.
+STORE_TEXT_PRESENT = True
+
 # The explorer's default scope.
 EXPLORER_CATEGORY = "Kitchen & Dining"
 EXPLORER_SENTIMENT = "NEGATIVE"
@@ -166,7 +171,7 @@ def feed_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def feed_product_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean, tag and rank the raw feed in one job."""
     rows = parse_dates(sentiment.tag_sentiment(cleaning.clean_reviews(feed(spark, tables_dir))))
-    return metrics.product_leaderboard(rows)
+    return metrics.product_leaderboard(rows, text_present=True)
 
 
 # --------------------------------------------------------------------------- uploads
@@ -217,15 +222,15 @@ def sentiment_counts_dense(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def category_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return metrics.category_overview(tagged(spark, tables_dir))
+    return metrics.category_overview(tagged(spark, tables_dir), text_present=STORE_TEXT_PRESENT)
 
 
 def product_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return metrics.product_leaderboard(store(spark, tables_dir))
+    return metrics.product_leaderboard(store(spark, tables_dir), text_present=STORE_TEXT_PRESENT)
 
 
 def compare_products(spark: SparkSession, tables_dir: str, products=COMPARED_PRODUCTS) -> DataFrame:
-    return metrics.compare_products(store(spark, tables_dir), list(products))
+    return metrics.compare_products(store(spark, tables_dir), list(products), text_present=STORE_TEXT_PRESENT)
 
 
 def latest_per_product(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -233,15 +238,15 @@ def latest_per_product(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return metrics.top_products(store(spark, tables_dir))
+    return metrics.top_products(store(spark, tables_dir), text_present=STORE_TEXT_PRESENT)
 
 
 def bottom_products(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return metrics.bottom_products(store(spark, tables_dir))
+    return metrics.bottom_products(store(spark, tables_dir), text_present=STORE_TEXT_PRESENT)
 
 
 def most_reviewed_products(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return metrics.most_reviewed_products(tagged(spark, tables_dir))
+    return metrics.most_reviewed_products(tagged(spark, tables_dir), text_present=STORE_TEXT_PRESENT)
 
 
 def approx_products_per_category(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -325,12 +330,12 @@ def compare_columns(spark: SparkSession, tables_dir: str, products=FOCUS_PRODUCT
 
 
 def dashboard_view(spark: SparkSession, tables_dir: str, categories=None) -> DataFrame:
-    return views.dashboard_view(store(spark, tables_dir), categories)
+    return views.dashboard_view(store(spark, tables_dir), categories, STORE_TEXT_PRESENT)
 
 
 def report_tables(spark: SparkSession, tables_dir: str, categories=None) -> DataFrame:
     out = job_dir(spark, "report", tables_dir, repr(categories))
-    return views.write_report(store(spark, tables_dir), out, categories)
+    return views.write_report(store(spark, tables_dir), out, categories, STORE_TEXT_PRESENT)
 
 
 # --------------------------------------------------------------------------- search

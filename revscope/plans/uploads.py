@@ -53,7 +53,9 @@ def upload_product_leaderboard(active: DataFrame) -> DataFrame:
     The rank window is partitioned by upload, whose size is bounded by one file.
     """
     rows = parse_dates(active)
-    stats = leaderboard_stats(rows, group=[UPLOAD_KEY], tie=LINE_KEY)
+    # Activated lines always have text (cleaning drops the rest): counting
+    # rows avoids reading the text column.
+    stats = leaderboard_stats(rows, group=[UPLOAD_KEY], tie=LINE_KEY, text_present=True)
     w = Window.partitionBy(UPLOAD_KEY).orderBy(*leaderboard_order(stats))
     ranked = stats.withColumn("rank", F.row_number().over(w).cast("int"))
     return ranked.select(UPLOAD_KEY, *[c for c in LEADERBOARD_COLUMNS if c in ranked.columns])

@@ -52,14 +52,18 @@ def stack(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
-def dashboard_tables(reviews: DataFrame, categories=None) -> dict[str, DataFrame]:
-    """The overview page for a category scope: KPIs, sentiment counts, category overview, leaderboard."""
+def dashboard_tables(reviews: DataFrame, categories=None, text_present: bool = False) -> dict[str, DataFrame]:
+    """The overview page for a category scope: KPIs, sentiment counts, category overview, leaderboard.
+
+    ``text_present`` says every review has a text (true for a cleaned store),
+    so review counts need not read the text column.
+    """
     scoped = scope_categories(reviews, categories)
     return {
         "kpis": review_kpis(scoped),
         "sentiment_distribution": sentiment_distribution(scoped),
-        "category_overview": category_overview(scoped),
-        "product_leaderboard": product_leaderboard(scoped),
+        "category_overview": category_overview(scoped, text_present),
+        "product_leaderboard": product_leaderboard(scoped, text_present),
     }
 
 
@@ -80,9 +84,9 @@ SECTION_KEYS = {
 }
 
 
-def dashboard_view(reviews: DataFrame, categories=None) -> DataFrame:
+def dashboard_view(reviews: DataFrame, categories=None, text_present: bool = False) -> DataFrame:
     """The dashboard's tables stacked into one long table."""
-    tables = dashboard_tables(reviews, categories)
+    tables = dashboard_tables(reviews, categories, text_present)
     return stack([as_long(name, df, SECTION_KEYS[name]) for name, df in tables.items()])
 
 
@@ -102,7 +106,7 @@ def report_tables(reviews: DataFrame, categories=None) -> dict[str, DataFrame]:
     }
 
 
-def write_report(reviews: DataFrame, out_dir: str, categories=None) -> DataFrame:
+def write_report(reviews: DataFrame, out_dir: str, categories=None, text_present: bool = False) -> DataFrame:
     """Write each report table below ``out_dir`` and return them stacked, read back.
 
     The leaderboard and the movers are written first; the top and bottom
@@ -119,7 +123,7 @@ def write_report(reviews: DataFrame, out_dir: str, categories=None) -> DataFrame
         write_table(df.coalesce(1) if small else df, f"{out_dir}/{name}")
         return spark.read.parquet(f"{out_dir}/{name}")
 
-    board = write("product_leaderboard", product_leaderboard(scoped))
+    board = write("product_leaderboard", product_leaderboard(scoped, text_present))
     movers = write("sentiment_movers", sentiment_movers(scoped), small=True)
     cols = ["rank", "product_name", "avg_rating", "positive_pct", "review_count"]
     total = board.select(F.count(F.lit(1))).scalar()
@@ -128,7 +132,7 @@ def write_report(reviews: DataFrame, out_dir: str, categories=None) -> DataFrame
     tables = {
         "kpis": write("kpis", review_kpis(scoped), small=True),
         "sentiment_counts": write("sentiment_counts", sentiment_counts_dense(scoped), small=True),
-        "category_overview": write("category_overview", category_overview(scoped)),
+        "category_overview": write("category_overview", category_overview(scoped, text_present)),
         "price_series": write("price_series", top_product_price_series(scoped, 5, most)),
         "top_products": write("top_products", board.filter(F.col("rank") <= 5).select(*cols), small=True),
         "bottom_products": write("bottom_products", board.filter(F.col("rank") > total - 5).select(*cols),

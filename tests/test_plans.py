@@ -65,3 +65,9 @@ def test_leaderboard_ranks_without_a_single_task_over_products(spark, small_dir)
     # The only single-partition step is the per-partition offsets table (_pid, row count).
     assert singles
     assert all("_pid" in lines[i - 1] and "_n" in lines[i - 1] for i in singles)
+
+
+def test_store_review_counts_do_not_read_the_text(spark, small_dir):
+    text = plan_text(metrics.leaderboard_stats(jobs.store(spark, small_dir), text_present=True))
+    schemas = [line for line in text.splitlines() if line.startswith("ReadSchema")]
+    assert schemas and all("review_text" not in s for s in schemas)
