@@ -153,3 +153,24 @@ def test_activate_one_uploaded_table(spark, scratch):
     assert index_store.load_index(spark, done.index_path) is not None
     no_text = pipeline.activate_dataset(raw.drop("review_text"), stops, os.path.join(scratch, "active2"))
     assert no_text.index_path is None and "sentiment" not in no_text.reviews.columns
+
+
+def test_sample_becomes_the_active_store_and_stays_unchanged(spark, scratch):
+    from revscope.sources.store import activate_sample
+
+    sample = os.path.join(scratch, "sample")
+    spark.createDataFrame(_feed_rows(), FEED_SCHEMA).write.parquet(sample)
+    active = activate_sample(spark, sample, os.path.join(scratch, "active"))
+    assert active.count() == 7 and dict(active.dtypes)["review_date"] == "timestamp_ntz"
+    assert dict(spark.read.parquet(sample).dtypes)["review_date"] == "string"
+
+
+def test_column_choice_keeps_the_key_and_rejects_nothing_chosen(spark):
+    import pytest
+
+    from revscope.operators.filters import select_columns
+
+    df = spark.createDataFrame(_feed_rows(), FEED_SCHEMA)
+    assert select_columns(df, ["price", "nope", "review_id"]).columns == ["review_id", "price"]
+    with pytest.raises(ValueError):
+        select_columns(df, ["nope"])
