@@ -50,10 +50,15 @@ def input_fingerprint(df: DataFrame) -> str:
     import hashlib
 
     spark = df.sparkSession
+    files = sorted(df.inputFiles())
+    try:
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+    except Exception:
+        # No JVM gateway (for example a Spark Connect session): paths only.
+        return hashlib.sha1("\n".join(files).encode("utf-8")).hexdigest()
     parts = []
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    for f in sorted(df.inputFiles()):
+    for f in files:
         path = jvm.org.apache.hadoop.fs.Path(f)
         try:
             status = path.getFileSystem(conf).getFileStatus(path)
