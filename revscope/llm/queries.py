@@ -4,7 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from revscope.llm.encoding import encode_documents
 from revscope.llm.exact_dedup import exact_duplicates
+from revscope.llm.license_scan import find_licenses
+from revscope.llm.quality import learn_quality, score_quality
+from revscope.llm.secret_scan import find_secrets
 from revscope.llm.simhash_dedup import near_duplicates
 from revscope.llm.source_mix import mix_sources
 from revscope.llm.substring_dedup import remove_repeated_passages
@@ -29,3 +33,24 @@ def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which document of each group of equal texts stays."""
     return exact_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of each document, learned from preferences between labelled ones."""
+    documents = read_table(spark, tables_dir, "documents")
+    return score_quality(documents, learn_quality(documents, read_table(spark, tables_dir, "labels")))
+
+
+def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token count of each document, with digests of its ids and of the decoded text."""
+    return encode_documents(read_table(spark, tables_dir, "documents"), digest_only=True)
+
+
+def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Credentials in each document, by pattern and by learned format."""
+    return find_secrets(read_table(spark, tables_dir, "documents"))
+
+
+def license_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licences named or quoted in each document."""
+    return find_licenses(read_table(spark, tables_dir, "documents"))
