@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from revscope.llm.encoding import encode_documents
 from revscope.llm.exact_dedup import exact_duplicates
+from revscope.llm.language_model import score_documents
 from revscope.llm.license_scan import find_licenses
+from revscope.llm.neighbours import nearest_neighbours
 from revscope.llm.quality import learn_quality, score_quality
 from revscope.llm.secret_scan import find_secrets
 from revscope.llm.simhash_dedup import near_duplicates
@@ -54,3 +56,14 @@ def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 def license_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licences named or quoted in each document."""
     return find_licenses(read_table(spark, tables_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Five nearest vectors of every fiftieth vector, searched among all."""
+    embeddings = read_table(spark, tables_dir, "embeddings")
+    return nearest_neighbours(embeddings, embeddings.where("vec_id % 50 = 0"))
+
+
+def text_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How predictable each document's words are from their surroundings."""
+    return score_documents(read_table(spark, tables_dir, "documents"))
