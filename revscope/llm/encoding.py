@@ -28,7 +28,7 @@ from revscope.llm.words import encoded
 
 VOCABULARY = "word_bpe_49k.json"
 LONG_PIECE = 2048
-REMEMBERED_WORDS = 200_000
+REMEMBERED_WORDS = 400_000
 _BATCH_WORDS = 100_000
 
 
@@ -36,6 +36,7 @@ class Encoder:
     """Encodes texts as the file's tokenizer does without added special tokens, truncation or padding."""
 
     def __init__(self, path: str, long_piece: int = LONG_PIECE):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already fill the cores
         with open(path, encoding="utf-8") as f:
             content = f.read()
         self.tokenizer = Tokenizer.from_str(content)
