@@ -19,6 +19,7 @@ from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property, lru_cache
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +31,7 @@ VOCABULARY = "word_bpe_49k.json"
 LONG_PIECE = 2048
 REMEMBERED_WORDS = 400_000
 _BATCH_WORDS = 100_000
+_OUTPUT_TOKENS = 1_000_000
 
 
 class Encoder:
@@ -149,17 +151,21 @@ def encode_documents(documents: DataFrame, vocabulary: str | None = None, digest
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = encoder_for(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
         for pdf in batches:
-            out = pd.DataFrame({"doc_id": pdf["doc_id"].astype("Int64")})
-            rows = []
-            for text in pdf["text"]:
-                n, ids, decoded = encoder.encode(text)
-                rows.append((n, *(hashlib.sha256(x.encode()).hexdigest() for x in (ids, decoded))) if digest_only
-                            else (n, [int(i) for i in ids.split()], decoded))
-            for k, name in enumerate(["n_tokens", *(c.split()[0] for c in content.split(", "))]):
-                out[name] = [r[k] for r in rows]
-            for name in keep:
-                out[name] = pdf[name]
-            yield out
+            at = 0
+            while at < len(pdf):
+                begin, rows, size = at, [], 0
+                while at < len(pdf) and size < _OUTPUT_TOKENS:
+                    n, ids, decoded = encoder.encode(pdf["text"].iat[at])
+                    rows.append((n, *(hashlib.sha256(x.encode()).hexdigest() for x in (ids, decoded))) if digest_only
+                                else (n, np.fromstring(ids, np.int32, sep=" "), decoded))
+                    at += 1
+                    size += n
+                out = pd.DataFrame({"doc_id": pdf["doc_id"].iloc[begin:at].astype("Int64").reset_index(drop=True)})
+                for k, name in enumerate(["n_tokens", *(c.split()[0] for c in content.split(", "))]):
+                    out[name] = [r[k] for r in rows]
+                for name in keep:
+                    out[name] = pdf[name].iloc[begin:at].to_numpy()
+                yield out
 
     columns = [F.col("doc_id").cast("long").alias("doc_id"), "text", *keep]
     return documents.select(*columns).mapInPandas(run, f"doc_id long, n_tokens long, {content}{carried}")
