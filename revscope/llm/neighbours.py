@@ -160,7 +160,9 @@ def nearest_neighbours(embeddings: DataFrame, queries: DataFrame, count: int = 5
 
     rows = usable(embeddings)
     sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_ROWS).toPandas()
-    router = learn_router(_unit(sample["vector"])) if len(sample) else Router(np.zeros((1, 1)), 2.0)
+    if not len(sample):
+        return embeddings.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    router = learn_router(_unit(sample["vector"]))
 
     def place(batches):
         for pdf in batches:

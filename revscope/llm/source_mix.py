@@ -25,7 +25,7 @@ from revscope.llm.words import checkpointed, encoded
 
 WEIGHTS = (1, 2, 3)
 MAX_REPEATS = 3
-CELL_ROWS = 20_000
+CELL_ROWS = 1000
 TOLERANCE = 1e-6
 _MAX_STEPS = 60
 
