@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 INT38 = "decimal(38,0)"
 # Scale used to read doubles as exact decimals: values are taken at their
-# shortest decimal form, which keeps prices like 19.99 exact.
-VALUE_SCALE = 6
+# shortest decimal form, which keeps prices like 19.99 exact. 18 places hold
+# every digit of a double of 0.01 or more.
+VALUE_SCALE = 18
 
 
 def _int(c: Column) -> Column:
@@ -40,9 +41,9 @@ def round_ratio(num: Column, den: Column, decimals: int) -> Column:
     return F.when(d > 0, value + F.lit(0.0))
 
 
-def exact_sum(c: Column) -> Column:
-    """Aggregate: exact integer sum of ``c`` scaled by ``10 ** VALUE_SCALE``."""
-    return F.sum(_int(c.cast(f"decimal(38,{VALUE_SCALE})") * F.lit(10 ** VALUE_SCALE)))
+def exact_sum(c: Column, scale: int = VALUE_SCALE) -> Column:
+    """Aggregate: exact integer sum of ``c`` scaled by ``10 ** scale``."""
+    return F.sum(_int(c.cast(f"decimal(38,{scale})") * F.lit(10 ** scale)))
 
 
 def rounded_mean(c: Column, decimals: int = 2) -> Column:
@@ -50,7 +51,7 @@ def rounded_mean(c: Column, decimals: int = 2) -> Column:
 
     Null when there is no value.
     """
-    return round_ratio(exact_sum(c), F.count(c) * F.lit(10 ** VALUE_SCALE), decimals)
+    return round_ratio(exact_sum(c), _int(F.count(c)) * _int(F.lit(10 ** VALUE_SCALE)), decimals)
 
 
 def share_pct(cond: Column) -> Column:

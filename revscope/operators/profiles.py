@@ -42,7 +42,10 @@ def numeric_histogram(df: DataFrame, column: str, bins: int = 20) -> DataFrame:
                                   F.count(F.lit(1)).alias("n"))).scalar()
     lo, hi = bounds.getField("lo").cast(EXACT), bounds.getField("hi").cast(EXACT)
     span = hi - lo
-    raw_bin = F.floor((F.col("v").cast(EXACT) - lo) * F.lit(bins) / span)
+    # The quotient is only an estimate, as division rounds; the bin's own edges settle it.
+    reach = (F.col("v").cast(EXACT) - lo) * F.lit(bins)
+    guess = F.floor(reach / span)
+    raw_bin = guess - (guess * span > reach).cast("int") + ((guess + 1) * span <= reach).cast("int")
     b = F.when(span == 0, F.lit(0)).otherwise(F.least(F.greatest(raw_bin, F.lit(0)), F.lit(bins - 1)))
     counts = vals.groupBy(b.cast("int").alias("bin")).agg(F.count(F.lit(1)).alias("count"))
     # One row per bin from the single bounds row: at most ``bins`` rows.

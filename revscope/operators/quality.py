@@ -58,3 +58,26 @@ def feed_quality_report(feed: DataFrame, late_after_hours: int = 36) -> DataFram
         F.struct(F.lit(len(checks) + 1).alias("_i"), F.lit("kept_after_cleaning").alias("check"),
                  F.col("kept_after_cleaning").cast("bigint").alias("rows")))).alias("s")).select("s.*")
     return long.unionByName(extra).orderBy("_i").drop("_i")
+
+
+def review_quality_flags(feed: DataFrame) -> DataFrame:
+    """One row per review id: which dirt the review carries and whether cleaning keeps it.
+
+    Feed rows that share an id are copies. All flags are true or false.
+    """
+    name, text, date, rating = (F.col(f"_r.{c}") for c in ("product_name", "review_text", "review_date", "star_rating"))
+    reviews = feed.groupBy("review_id").agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.first(F.struct("product_name", "review_text", "review_date", "star_rating")).alias("_r"))
+    kept = clean_reviews(feed).select("review_id", F.lit(True).alias("_kept"))
+    flagged = reviews.join(kept, "review_id", "left").select(
+        "review_id", "copies",
+        (name.isNull() | text.isNull()).alias("missing_value"),
+        F.coalesce(strip_ws(text) == "", F.lit(False)).alias("blank_text"),
+        (F.coalesce(strip_ws(name) != name, F.lit(False)) | F.coalesce(strip_ws(text) != text, F.lit(False))).alias("padded"),
+        (date.isNotNull() & parse_review_date(date).isNull()).alias("junk_date"),
+        F.coalesce(~rating.between(1, 5), F.lit(False)).alias("odd_rating"),
+        F.coalesce("_kept", F.lit(False)).alias("kept"))
+    duplicate = ~(F.col("missing_value") | F.col("blank_text") | F.col("kept"))
+    return flagged.select("review_id", "copies", "missing_value", "blank_text", "padded", "junk_date", "odd_rating",
+                          duplicate.alias("duplicate"), "kept")

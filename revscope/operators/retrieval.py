@@ -20,7 +20,7 @@ Pipeline (each step is a DataFrame):
 Distribution: the corpus is hash-partitioned by row id once, which also
 satisfies the term-count aggregate and the per-row norm, so building the
 index shuffles the text once. The vocabulary is bounded by ``max_terms`` and
-is broadcast. The question side is broadcast only after its size is checked.
+is broadcast. Question vectors are written first, so Spark knows whether to broadcast them.
 Per-question top-k uses a constant-limit window, which Spark cuts before the
 shuffle, so a question matching a large share of the rows never gathers all
 its matches in one task.
@@ -39,8 +39,6 @@ from revscope.sources.tables import materialize
 
 MAX_TERMS = 10_000
 DEFAULT_K = 5
-# Question-term tables up to this many rows are broadcast to the postings.
-BROADCAST_QUERY_ROWS = 2_000_000
 
 TEXT_COLUMN_CANDIDATES = ("review_text", "review", "customer_review", "user_review", "comment",
                           "text", "description", "feedback", "summary")
@@ -75,15 +73,14 @@ def _kept_tokens(docs: DataFrame, id_column: str, text_column: str, stop_words:
     """``(id, tokens)``: each row's search tokens in order, stop words removed.
 
     Tokens are exploded with their positions and stop words removed by an
-    anti-join (the stop-word table is broadcast after a size check, so it
-    never passes through the driver); the kept tokens are then regrouped per
+    anti-join (Spark broadcasts the stop-word table while it is small); the kept tokens are then regrouped per
     row. Rows arrive hash-partitioned by id, which the broadcast join keeps,
     so the regrouping needs no further shuffle.
     """
     if stop_words is None:
         return docs.select(id_column, search_tokens(F.col(text_column)).alias("tokens"))
     exploded = docs.select(id_column, F.posexplode(search_tokens(F.col(text_column))).alias("pos", "tok"))
-    stops = broadcast_if_small(stop_words.select(F.col("word").alias("tok")).dropna().distinct())
+    stops = stop_words.select(F.col("word").alias("tok")).dropna().distinct()
     kept = exploded.join(stops, "tok", "left_anti")
     return (kept.groupBy(id_column)
                 .agg(F.sort_array(F.collect_list(F.struct("pos", "tok"))).alias("_p"))
@@ -172,16 +169,6 @@ def usable_questions(questions: DataFrame, id_column: str = "query_id", text_col
     return questions.filter(~is_blank(F.col(text_column)))
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_QUERY_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows; larger tables keep a
-    shuffle join, where adaptive execution splits skewed keys.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def query_vectors(questions: DataFrame, index: SearchIndex, stop_words: DataFrame | None,
                   id_column: str = "query_id", text_column: str = "query") -> DataFrame:
     """``(query id, term, weight)``: questions weighted with the fitted vocabulary."""
@@ -194,8 +181,7 @@ def query_vectors(questions: DataFrame, index: SearchIndex, stop_words: DataFram
 def score_pairs(vectors: DataFrame, index: SearchIndex, id_column: str = "query_id") -> DataFrame:
     """``(query id, doc id, score)`` from question vectors: every pair sharing a term, score > 0."""
     doc_id = index.id_column
-    qv = broadcast_if_small(vectors)
-    matched = index.postings.select(doc_id, "term", "weight").join(qv, "term")
+    matched = index.postings.select(doc_id, "term", "weight").join(vectors, "term")
     return (matched.groupBy(id_column, doc_id)
                    .agg(F.sum(F.col("qweight") * F.col("weight")).alias("score"))
                    .filter(F.col("score") > 0))
@@ -204,20 +190,11 @@ def score_pairs(vectors: DataFrame, index: SearchIndex, id_column: str = "query_
 def cosine_scores(questions: DataFrame, index: SearchIndex, stop_words: DataFrame | None,
                   id_column: str = "query_id", text_column: str = "query") -> DataFrame:
     """``(query id, doc id, score)`` for every pair sharing a term, score > 0, unrounded."""
-    # Written once: the size check and the join then read the same rows.
+    # Written once, so that Spark knows its size when it picks the join.
     vectors = materialize(query_vectors(questions, index, stop_words, id_column, text_column), "vectors")
     return score_pairs(vectors, index, id_column)
 
 
-# Pair volume (sum of the question terms' document frequencies) above which
-# search takes the pruned path.
-PRUNE_MIN_PAIRS = 50_000_000
-# A term is "common" when it occurs in more than this share of the documents
-# (and in more than COMMON_MIN_DOCS of them).
-COMMON_DOC_SHARE = 0.01
-COMMON_MIN_DOCS = 1_000
-
-
 def _relevance(scores: DataFrame, id_column: str, doc_id: str) -> DataFrame:
     return (scores.select(id_column, doc_id, round_half_even(F.col("score"), 3).alias("relevance"))
                   .filter(F.col("relevance") > 0))
@@ -230,79 +207,15 @@ def _top(rel: DataFrame, id_column: str, doc_id: str, max_k: int) -> DataFrame:
     return rel.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= max_k)
 
 
-def pruned_top(vectors: DataFrame, index: SearchIndex, wanted: DataFrame, max_k: int,
-               id_column: str = "query_id", common_share: float = COMMON_DOC_SHARE,
-               common_min_docs: int = COMMON_MIN_DOCS) -> tuple[DataFrame, DataFrame]:
-    """Exact top-k for the questions an upper bound settles, without scoring common-term pairs.
-
-    A question's terms are split into selective and common ones by document
-    frequency. Documents sharing a selective term are the candidates; their
-    exact scores add the common terms' weights, looked up by (term, doc).
-    A document outside the candidates scores at most ``U``, the smaller of
-    ``sum(query weight * max doc weight)`` over the common terms and the
-    length of the common-term part of the question vector; a question is
-    settled when ``round(U, 3)`` is 0, or when its k-th candidate relevance is
-    strictly above ``round(U, 3)``. Returns the settled
-    questions' ranked hits and the ids of the questions left unsettled.
-    """
-    doc_id = index.id_column
-    n_docs = index.doc_ids.select(F.count(F.lit(1))).scalar()
-    bounds = (index.postings.groupBy("term").agg(F.max("weight").alias("max_weight"))
-                .join(index.vocabulary.select("term", "doc_freq"), "term"))
-    # One row per vocabulary term: bounded by the vocabulary size.
-    vq = vectors.join(F.broadcast(bounds), "term").withColumn(
-        "_common", (F.col("doc_freq") > F.greatest(F.lit(common_min_docs).cast("double"), common_share * n_docs)))
-    # Two bounds on a non-candidate's score, the smaller one is used: the sum
-    # of query weight times the term's largest document weight, and (as every
-    # document vector has length 1) the length of the common-term part of the
-    # question vector.
-    common_weight = F.when(F.col("_common"), F.col("qweight")).otherwise(0.0)
-    upper = (vq.groupBy(id_column)
-               .agg(F.least(F.sum(common_weight * F.col("max_weight")),
-                            F.sqrt(F.sum(common_weight * common_weight))).alias("_upper")))
-    selective = vq.filter(~F.col("_common")).select(id_column, "term", "qweight")
-    common = vq.filter(F.col("_common")).select(id_column, "term", "qweight")
-
-    partial = score_pairs(selective, index, id_column).withColumnRenamed("score", "_sel")
-    lookups = (partial.select(id_column, doc_id).join(common, id_column)
-                      .join(index.postings.select("term", doc_id, "weight"), ["term", doc_id])
-                      .groupBy(id_column, doc_id)
-                      .agg(F.sum(F.col("qweight") * F.col("weight")).alias("_com")))
-    scores = (partial.join(lookups, [id_column, doc_id], "left")
-                     .select(id_column, doc_id, (F.col("_sel") + F.coalesce(F.col("_com"), F.lit(0.0))).alias("score")))
-    best = _top(_relevance(scores, id_column, doc_id), id_column, doc_id, max_k).join(wanted, id_column)
-    kth = (best.filter(F.col("rank") <= F.col("_k"))
-               .groupBy(id_column).agg(F.count(F.lit(1)).alias("_n"), F.min("relevance").alias("_kth"),
-                                       F.first("_k").alias("_k")))
-    verdict = (upper.join(kth, id_column, "left")
-                    .withColumn("_cap", round_half_even(F.col("_upper"), 3))
-                    .withColumn("_settled", F.coalesce(
-                        (F.col("_cap") == 0)
-                        | ((F.col("_n") >= F.col("_k")) & (F.col("_kth") > F.col("_cap"))), F.lit(False))))
-    settled = verdict.filter(F.col("_settled")).select(id_column)
-    unsettled = verdict.filter(~F.col("_settled")).select(id_column)
-    hits = (best.join(settled, id_column, "left_semi")
-                .filter(F.col("rank") <= F.col("_k"))
-                .select(id_column, "rank", doc_id, "relevance"))
-    return hits, unsettled
-
-
 def search(questions: DataFrame, index: SearchIndex, stop_words: DataFrame | None,
            id_column: str = "query_id", text_column: str = "query", k_column: str | None = "top_k",
-           default_k: int = DEFAULT_K, prune: bool | None = None,
-           prune_min_pairs: int = PRUNE_MIN_PAIRS, common_share: float = COMMON_DOC_SHARE,
-           common_min_docs: int = COMMON_MIN_DOCS) -> DataFrame:
+           default_k: int = DEFAULT_K) -> DataFrame:
     """``(query id, rank, doc id, relevance)``: the k best rows per usable question.
 
     k is the question's ``k_column`` value, or ``default_k`` when null or absent.
     A question without any positive relevance gets the k lowest ids at
     relevance 0. Hits and the fallback are merged in one per-question window
     (at most ``2 k`` rows each), so scoring runs once.
-
-    With ``prune`` (by default chosen when the questions' terms would touch
-    more than ``prune_min_pairs`` postings), questions an upper bound settles
-    skip scoring against common terms (see ``pruned_top``); the rest are
-    scored in full. Both paths give the same hits.
     """
     doc_id = index.id_column
     qs = usable_questions(questions, id_column, text_column)
@@ -311,28 +224,16 @@ def search(questions: DataFrame, index: SearchIndex, stop_words: DataFrame | Non
     wanted = qs.select(id_column, k.alias("_k"))
     max_k = wanted.agg(F.max("_k")).first()[0] or default_k
 
-    # Written once: size checks and joins then read the same rows.
+    # Written once, so that Spark knows its size when it picks the join.
     vectors = materialize(query_vectors(questions, index, stop_words, id_column, text_column), "vectors")
-    if prune is None:
-        pairs = (vectors.join(F.broadcast(index.vocabulary.select("term", "doc_freq")), "term")
-                        .agg(F.sum("doc_freq")).first()[0] or 0)
-        prune = pairs > prune_min_pairs
-    if prune:
-        settled_hits, unsettled = pruned_top(vectors, index, wanted, max_k, id_column, common_share,
-                                             common_min_docs)
-        rest = vectors.join(unsettled, id_column, "left_semi")
-        full = _top(_relevance(score_pairs(rest, index, id_column), id_column, doc_id), id_column, doc_id, max_k)
-        best = full.select(id_column, "rank", doc_id, "relevance").unionByName(settled_hits)
-    else:
-        best = _top(_relevance(score_pairs(vectors, index, id_column), id_column, doc_id),
-                    id_column, doc_id, max_k)
+    best = _top(_relevance(score_pairs(vectors, index, id_column), id_column, doc_id), id_column, doc_id, max_k)
     best = best.select(id_column, doc_id, "relevance", "rank").withColumn("_positive", F.lit(True))
 
-    lowest = (index.doc_ids.select(doc_id).distinct().orderBy(doc_id).limit(max_k)
+    lowest = (index.doc_ids.select(doc_id).orderBy(doc_id).limit(max_k)
               .withColumn("rank", F.row_number().over(Window.orderBy(doc_id))))
     ranks = F.when(F.col("_k") >= 1, F.sequence(F.lit(1), F.col("_k"))).otherwise(F.array().cast("array<int>"))
     fallback = (wanted.select(id_column, F.explode(ranks).alias("rank"))
-                      .join(F.broadcast(lowest) if max_k <= BROADCAST_QUERY_ROWS else lowest, "rank")
+                      .join(lowest, "rank")
                       .select(id_column, doc_id, F.lit(0.0).alias("relevance"), "rank",
                               F.lit(False).alias("_positive")))
 

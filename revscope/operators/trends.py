@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from revscope.functions.dates import week_start
 from revscope.functions.lexicon import POSITIVE
-from revscope.functions.numbers import VALUE_SCALE, exact_sum, round_ratio
+from revscope.functions.numbers import exact_sum, round_ratio
 from revscope.operators.filters import scope_products
 from revscope.operators.metrics import most_reviewed_products
 
@@ -58,8 +58,8 @@ def _mover_candidates(df: DataFrame, group: list[str]) -> DataFrame:
                    F.max_by(F.struct("_pos", "_n"), F.col("_i") == 2).alias("prev"),
                    F.count(F.lit(1)).alias("_weeks"))
               .filter(F.col("_weeks") == 2))
-    a, b = F.col("latest._pos"), F.col("latest._n")
-    c, d = F.col("prev._pos"), F.col("prev._n")
+    # Products of two counts outgrow a bigint for very busy products.
+    a, b, c, d = (F.col(x).cast("decimal(38,0)") for x in ("latest._pos", "latest._n", "prev._pos", "prev._n"))
     # delta = 100 (a/b - c/d) = 100 (a d - c b) / (b d), rounded from the exact value.
     return paired.select(
         *group, "product_name",
@@ -163,6 +163,9 @@ def top_product_price_series(df: DataFrame, n: int = 5, top: DataFrame | None =
 PRICE_MOVER_COLUMNS = ("rank int, product_name string, latest_week date, latest_avg_price double, "
                        "prev_week date, prev_avg_price double, change_pct double")
 
+# Decimals of a price that count; more would leave no room for products of sums and counts.
+PRICE_DECIMALS = 6
+
 
 def price_movers(df: DataFrame, top_n: int = 5) -> DataFrame:
     """Products whose mean price moved most between their last two observed weeks.
@@ -176,11 +179,11 @@ def price_movers(df: DataFrame, top_n: int = 5) -> DataFrame:
     """
     if not all(c in df.columns for c in ("review_date", "price", "product_name")):
         return df.sparkSession.createDataFrame([], PRICE_MOVER_COLUMNS)
-    scale = 10 ** VALUE_SCALE
+    scale = 10 ** PRICE_DECIMALS
     weekly = (df.filter(F.col("review_date").isNotNull() & (F.col("price") > 0)
                         & F.col("product_name").isNotNull())
                 .groupBy("product_name", week_start(F.col("review_date")).alias("week"))
-                .agg(exact_sum(F.col("price")).alias("_s"), F.count(F.lit(1)).alias("_n")))
+                .agg(exact_sum(F.col("price"), PRICE_DECIMALS).alias("_s"), F.count(F.lit(1)).alias("_n")))
     w = Window.partitionBy("product_name").orderBy(F.col("week").desc())
     last_two = weekly.withColumn("_i", F.row_number().over(w)).filter(F.col("_i") <= 2)
     paired = (last_two.groupBy("product_name")

@@ -22,12 +22,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revscope.operators import answers as ans
-from revscope.operators import approx, cleaning, filters, metrics, profiles, retrieval, sentiment, trends
+from revscope.operators import approx, cleaning, competition, filters, metrics, profiles, quality, retrieval, sentiment, trends
 from revscope.plans import pipeline, uploads, views
 from revscope.session import job_dir
 from revscope.sources import index_store
 from revscope.sources.store import parse_dates, save_review_store
-from revscope.sources.tables import input_fingerprint, read_table, spread, write_table
+from revscope.sources.tables import input_fingerprint, read_table, write_table
 
 LOG = logging.getLogger("revscope.jobs")
 
@@ -55,7 +55,7 @@ UPLOAD_COLUMNS = ["upload_id", "line_no", "product_name", "category", "review_te
 
 def tagged(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored reviews as stored (text dates)."""
-    return spread(read_table(spark, tables_dir, "tagged_reviews"))
+    return read_table(spark, tables_dir, "tagged_reviews")
 
 
 def store(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -65,7 +65,7 @@ def store(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw review feed."""
-    return spread(read_table(spark, tables_dir, "review_feed"))
+    return read_table(spark, tables_dir, "review_feed")
 
 
 def stop_words(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -78,7 +78,7 @@ def questions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def upload_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The uploaded review files, one ``upload_id`` per file."""
-    return spread(read_table(spark, tables_dir, "uploads"))
+    return read_table(spark, tables_dir, "uploads")
 
 
 # --------------------------------------------------------------------------- store and sources
@@ -100,6 +100,21 @@ def clean_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.clean_reviews(feed(spark, tables_dir))
 
 
+def review_quality_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which dirt each review of the feed carries, and whether cleaning keeps it."""
+    return quality.review_quality_flags(feed(spark, tables_dir))
+
+
+def competitive_position(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each product's place among the products of its type."""
+    return competition.competitive_position(store(spark, tables_dir), text_present=STORE_TEXT_PRESENT)
+
+
+def complaint_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Terms that set each category's negative reviews apart from its positive ones."""
+    return competition.complaint_terms(tagged(spark, tables_dir), stop_words(spark, tables_dir))
+
+
 def normalize_upload_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.normalize_columns(upload_table(spark, tables_dir))
 
@@ -419,7 +434,7 @@ def answer_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def search_documents(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """Batch search of ``documents`` with ``benchmark`` items as the questions."""
-    docs = spread(read_table(spark, tables_dir, "documents")).select(
+    docs = read_table(spark, tables_dir, "documents").select(
         "doc_id", F.coalesce(F.col("text"), F.lit("")).alias("text"))
     stops = stop_words(spark, tables_dir)
     fingerprint = input_fingerprint(docs) + ":" + input_fingerprint(stops)

@@ -95,10 +95,11 @@ def activate_and_write(uploads: DataFrame, stop_words: DataFrame | None, out_dir
     uploaded file); the written table is read back for the audit and index.
     """
     spark = uploads.sparkSession
-    write_table(activate_uploads(uploads), f"{out_dir}/active", partition_by=[UPLOAD_KEY])
-    active = spark.read.parquet(f"{out_dir}/active")
+    write_table(activate_uploads(uploads).repartition(UPLOAD_KEY), f"{out_dir}/active", partition_by=[UPLOAD_KEY])
+    # Folder names lose their type: small ids would read back as int.
+    active = spark.read.parquet(f"{out_dir}/active").withColumn(UPLOAD_KEY, F.col(UPLOAD_KEY).cast("bigint"))
     write_table(audit_uploads(uploads, active), f"{out_dir}/audit")
-    write_table(upload_index(active, stop_words), f"{out_dir}/index", partition_by=[UPLOAD_KEY])
+    write_table(upload_index(active, stop_words).repartition(UPLOAD_KEY), f"{out_dir}/index", partition_by=[UPLOAD_KEY])
     return active
 
 

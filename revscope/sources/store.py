@@ -22,9 +22,17 @@ def parse_dates(df: DataFrame, column: str = "review_date") -> DataFrame:
     return df.withColumn(column, parse_review_date(F.col(column)))
 
 
+def read_reviews(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Read a review set; CSV files have a header line and may hold quoted multi-line text."""
+    reader = spark.read.format(fmt)
+    if fmt == "csv":
+        reader = reader.options(header=True, inferSchema=True, multiLine=True, escape='"')
+    return reader.load(path)
+
+
 def load_review_store(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Read the stored review set at ``path`` and parse its review dates."""
-    return parse_dates(spark.read.format(fmt).load(path))
+    return parse_dates(read_reviews(spark, path, fmt))
 
 
 def save_review_store(df: DataFrame, path: str) -> None:
@@ -40,5 +48,5 @@ def activate_sample(spark: SparkSession, sample_path: str, active_path: str, fmt
 
     Only ``active_path`` is written; the sample stays as it is.
     """
-    save_review_store(spark.read.format(fmt).load(sample_path), active_path)
+    save_review_store(read_reviews(spark, sample_path, fmt), active_path)
     return load_review_store(spark, active_path)

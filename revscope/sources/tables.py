@@ -14,26 +14,12 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread an input that arrives in fewer splits than the cluster has cores.
-
-    A table stored as a few unsplittable pieces (one row group, one
-    compressed file) would run every per-row step before the first shuffle
-    in a handful of tasks. Such inputs are redistributed round-robin over the
-    default parallelism; inputs with enough splits are returned unchanged,
-    so large tables never pay an extra shuffle.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write ``df`` to ``path``, replacing whatever was stored there.
 
-    Only ``path`` is touched. The write goes through Spark's file committer,
-    so readers see either the old or the new complete table.
+    Only ``path`` is touched. Spark deletes the old files before it writes the
+    new ones, so the table must not be read meanwhile, and a failed write has
+    to be run again.
     """
     writer = df.write.mode("overwrite")
     if partition_by:
@@ -57,14 +43,13 @@ def input_fingerprint(df: DataFrame) -> str:
     except Exception:
         # No JVM gateway (for example a Spark Connect session): paths only.
         return hashlib.sha1("\n".join(files).encode("utf-8")).hexdigest()
-    parts = []
-    for f in files:
-        path = jvm.org.apache.hadoop.fs.Path(f)
-        try:
-            status = path.getFileSystem(conf).getFileStatus(path)
-            parts.append(f"{f}|{status.getLen()}|{status.getModificationTime()}")
-        except Exception:
-            parts.append(f)
+    # One listing per folder, not one call per file.
+    found = {}
+    for folder in sorted({f.rpartition("/")[0] for f in files}):
+        path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(folder + "/"))
+        for status in path.getFileSystem(conf).listStatus(path):
+            found[_bare(status.getPath().toUri().toString())] = f"{status.getLen()}|{status.getModificationTime()}"
+    parts = [f"{f}|{found.get(_bare(f), '')}" for f in files]
     return hashlib.sha1("\n".join(parts).encode("utf-8")).hexdigest()
 
 

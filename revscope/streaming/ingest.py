@@ -20,8 +20,7 @@ committed batch.
 
 Seen keys are compared through a SHA-256 digest of the exact key (length
 prefixed, nulls marked), so the lookup reads one fixed-width column of the
-history. The batch's digests are broadcast to a semi-join over the history,
-which therefore never shuffles.
+history.
 """
 
 from __future__ import annotations
@@ -33,7 +32,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from revscope.functions.dates import parse_review_date, week_start
 from revscope.operators.cleaning import drop_incomplete, normalize_columns, strip_fields
-from revscope.operators.retrieval import broadcast_if_small
 from revscope.operators.sentiment import tag_sentiment
 
 BATCH = "_batch"
@@ -55,15 +53,21 @@ def _history(spark: SparkSession, path: str, batch_id: int, columns: list[str])
     than running without its history.
     """
     try:
-        hist = spark.read.parquet(path)
+        hist = _written(spark, path)
     except AnalysisException as err:
-        if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+        if err.getCondition() == "PATH_NOT_FOUND":
             return None
         raise
     return hist.filter(F.col(BATCH) < F.lit(batch_id)).select(*columns)
 
 
+def _written(spark: SparkSession, path: str) -> DataFrame:
+    """All rows written to ``path``; its column types are stored beside it, so no row is needed to tell them."""
+    return spark.read.schema(spark.read.parquet(f"{path}_columns").schema).parquet(path)
+
+
 def _write_partition(df: DataFrame, path: str) -> None:
+    df.limit(0).write.mode("ignore").parquet(f"{path}_columns")
     (df.write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(BATCH)
@@ -77,16 +81,15 @@ def ingest_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
     keyed = cleaned.withColumn(KEY, key_digest(F.col("product_name"), F.col("review_text"), F.col("review_date")))
     w = Window.partitionBy(KEY).orderBy(F.col("ingested_at").asc_nulls_last(), F.col("review_id").asc_nulls_last())
     first = keyed.withColumn("_i", F.row_number().over(w)).filter(F.col("_i") == 1).drop("_i")
-    first = first.persist()
+    first = cached = first.persist()
     try:
         history = _history(spark, f"{out_dir}/reviews", batch_id, [KEY])
         if history is not None:
-            batch_keys = broadcast_if_small(first.select(KEY))
-            seen = history.join(batch_keys, KEY, "left_semi")
+            seen = history.join(first.select(KEY), KEY, "left_semi")
             first = first.join(seen.distinct(), KEY, "left_anti")
         tagged = tag_sentiment(first).withColumn(BATCH, F.lit(batch_id))
         _write_partition(tagged, f"{out_dir}/reviews")
-        written = spark.read.parquet(f"{out_dir}/reviews").filter(F.col(BATCH) == batch_id)
+        written = _written(spark, f"{out_dir}/reviews").filter(F.col(BATCH) == batch_id)
         weekly = (written.withColumn("_d", parse_review_date(F.col("review_date")))
                   .filter(F.col("_d").isNotNull())
                   .groupBy(week_start(F.col("_d")).alias("week"), "sentiment")
@@ -94,7 +97,7 @@ def ingest_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
                   .withColumn(BATCH, F.lit(batch_id)))
         _write_partition(weekly.coalesce(1), f"{out_dir}/weekly")
     finally:
-        first.unpersist()
+        cached.unpersist()
 
 
 def start_ingest(feed_stream: DataFrame, out_dir: str, checkpoint: str,
@@ -123,11 +126,11 @@ def feed_stream(spark: SparkSession, folder: str, schema, files_per_batch: int |
 
 def ingested_reviews(spark: SparkSession, out_dir: str) -> DataFrame:
     """The reviews the stream has kept so far, without bookkeeping columns."""
-    return spark.read.parquet(f"{out_dir}/reviews").drop(BATCH, KEY)
+    return _written(spark, f"{out_dir}/reviews").drop(BATCH, KEY)
 
 
 def weekly_sentiment(spark: SparkSession, out_dir: str) -> DataFrame:
     """Current weekly sentiment counts: the per-batch counts summed."""
-    return (spark.read.parquet(f"{out_dir}/weekly")
+    return (_written(spark, f"{out_dir}/weekly")
                  .groupBy("week", "sentiment")
                  .agg(F.sum("count").cast("bigint").alias("count")))
