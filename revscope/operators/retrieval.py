@@ -181,10 +181,13 @@ def query_vectors(questions: DataFrame, index: SearchIndex, stop_words: DataFram
 def score_pairs(vectors: DataFrame, index: SearchIndex, id_column: str = "query_id") -> DataFrame:
     """``(query id, doc id, score)`` from question vectors: every pair sharing a term, score > 0."""
     doc_id = index.id_column
-    matched = index.postings.select(doc_id, "term", "weight").join(vectors, "term")
-    return (matched.groupBy(id_column, doc_id)
-                   .agg(F.sum(F.col("qweight") * F.col("weight")).alias("score"))
-                   .filter(F.col("score") > 0))
+    used = index.postings.select(doc_id, "term", "weight").join(vectors.select("term"), "term", "left_semi")
+    # Grouped by document first: each posting moves once, however many questions
+    # share its term, and the pairs of a document then add up where they are.
+    return (used.repartition(doc_id).join(vectors, "term")
+                .groupBy(id_column, doc_id)
+                .agg(F.sum(F.col("qweight") * F.col("weight")).alias("score"))
+                .filter(F.col("score") > 0))
 
 
 def cosine_scores(questions: DataFrame, index: SearchIndex, stop_words: DataFrame | None,
@@ -195,18 +198,31 @@ def cosine_scores(questions: DataFrame, index: SearchIndex, stop_words: DataFram
     return score_pairs(vectors, index, id_column)
 
 
-def _relevance(scores: DataFrame, id_column: str, doc_id: str) -> DataFrame:
-    return (scores.select(id_column, doc_id, round_half_even(F.col("score"), 3).alias("relevance"))
-                  .filter(F.col("relevance") > 0))
-
-
-def _top(rel: DataFrame, id_column: str, doc_id: str, max_k: int) -> DataFrame:
+def best_hits(scores: DataFrame, id_column: str, doc_id: str, max_k: int) -> DataFrame:
+    """``(query id, doc id, relevance, rank)``: each question's ``max_k`` most relevant rows, ties to the lower id."""
+    rel = (scores.select(id_column, doc_id, round_half_even(F.col("score"), 3).alias("relevance"))
+                 .filter(F.col("relevance") > 0))
     w = Window.partitionBy(id_column).orderBy(F.col("relevance").desc(), F.col(doc_id).asc())
     # A constant limit lets Spark keep only the best max_k rows per question
     # in each task before the shuffle.
     return rel.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= max_k)
 
 
+def with_lowest_ids(best: DataFrame, fallback: DataFrame, wanted: DataFrame, id_column: str, doc_id: str) -> DataFrame:
+    """``(query id, rank, doc id, relevance)``: hits cut to each question's ``_k``; without hits, the ``fallback`` rows.
+
+    Both are merged in one per-question window (at most ``2 k`` rows each), so
+    scoring runs once.
+    """
+    both = (best.select(id_column, doc_id, "relevance", "rank", F.lit(True).alias("_positive"))
+            .unionByName(fallback.select(id_column, doc_id, F.lit(0.0).alias("relevance"), "rank", F.lit(False).alias("_positive")))
+            .join(wanted, id_column))
+    any_positive = F.max(F.col("_positive")).over(Window.partitionBy(id_column))
+    return (both.withColumn("_any", any_positive)
+                .filter((F.col("_positive") == F.col("_any")) & (F.col("rank") <= F.col("_k")))
+                .select(id_column, F.col("rank").cast("int"), doc_id, "relevance"))
+
+
 def search(questions: DataFrame, index: SearchIndex, stop_words: DataFrame | None,
            id_column: str = "query_id", text_column: str = "query", k_column: str | None = "top_k",
            default_k: int = DEFAULT_K) -> DataFrame:
@@ -214,8 +230,7 @@ def search(questions: DataFrame, index: SearchIndex, stop_words: DataFrame | Non
 
     k is the question's ``k_column`` value, or ``default_k`` when null or absent.
     A question without any positive relevance gets the k lowest ids at
-    relevance 0. Hits and the fallback are merged in one per-question window
-    (at most ``2 k`` rows each), so scoring runs once.
+    relevance 0.
     """
     doc_id = index.id_column
     qs = usable_questions(questions, id_column, text_column)
@@ -226,19 +241,9 @@ def search(questions: DataFrame, index: SearchIndex, stop_words: DataFrame | Non
 
     # Written once, so that Spark knows its size when it picks the join.
     vectors = materialize(query_vectors(questions, index, stop_words, id_column, text_column), "vectors")
-    best = _top(_relevance(score_pairs(vectors, index, id_column), id_column, doc_id), id_column, doc_id, max_k)
-    best = best.select(id_column, doc_id, "relevance", "rank").withColumn("_positive", F.lit(True))
-
+    best = best_hits(score_pairs(vectors, index, id_column), id_column, doc_id, max_k)
     lowest = (index.doc_ids.select(doc_id).orderBy(doc_id).limit(max_k)
               .withColumn("rank", F.row_number().over(Window.orderBy(doc_id))))
     ranks = F.when(F.col("_k") >= 1, F.sequence(F.lit(1), F.col("_k"))).otherwise(F.array().cast("array<int>"))
-    fallback = (wanted.select(id_column, F.explode(ranks).alias("rank"))
-                      .join(lowest, "rank")
-                      .select(id_column, doc_id, F.lit(0.0).alias("relevance"), "rank",
-                              F.lit(False).alias("_positive")))
-
-    both = best.unionByName(fallback).join(wanted, id_column)
-    any_positive = F.max(F.col("_positive")).over(Window.partitionBy(id_column))
-    return (both.withColumn("_any", any_positive)
-                .filter((F.col("_positive") == F.col("_any")) & (F.col("rank") <= F.col("_k")))
-                .select(id_column, F.col("rank").cast("int"), doc_id, "relevance"))
+    fallback = wanted.select(id_column, F.explode(ranks).alias("rank")).join(lowest, "rank")
+    return with_lowest_ids(best, fallback, wanted, id_column, doc_id)

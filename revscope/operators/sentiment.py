@@ -5,21 +5,15 @@ tie, four stars or more is POSITIVE 0.6, two or fewer NEGATIVE 0.6, anything
 else (including unrated) NEUTRAL 0.5.
 
 Rating-first mode: more than three stars is POSITIVE 0.85, fewer than three
-NEGATIVE 0.85; three-star and unrated reviews go to a text classifier when
-one is supplied, and to the word lists when it is absent or fails.
-
-All rules are column expressions. Only the optional classifier runs Python,
-and only on the reviews that need it.
+NEGATIVE 0.85; three-star and unrated reviews go to a learned classifier (see
+``sentiment_model``) when one is supplied, and to the word lists otherwise.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-
-import pandas as pd
+from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, DoubleType
 
 from revscope.functions.lexicon import (
     NEGATIVE,
@@ -29,6 +23,8 @@ from revscope.functions.lexicon import (
     margin_label,
     margin_score,
 )
+from revscope.functions.text import search_tokens
+from revscope.operators.sentiment_model import predict_sentiment
 
 MODEL_MAX_CHARS = 512
 
@@ -63,95 +59,28 @@ def _lexicon_only(text: Column) -> tuple[Column, Column]:
             F.coalesce(margin_score(m), F.lit(0.5)))
 
 
-def tag_rating_first(df: DataFrame, text_column: str = "review_text",
-                     rating_column: str = "star_rating",
-                     scorer_factory: Callable[[], Callable[[list[str]], list]] | None = None,
-                     ) -> DataFrame:
+def tag_rating_first(df: DataFrame, text_column: str = "review_text", rating_column: str = "star_rating",
+                     model: PipelineModel | None = None) -> DataFrame:
     """Add or overwrite ``sentiment`` and ``sentiment_score``, letting the rating decide.
 
-    ``scorer_factory`` builds a text classifier once per Python worker; it
-    returns a callable mapping a list of texts to ``(label, score)`` pairs.
-    Without it, three-star and unrated reviews are labelled by the word lists.
+    Three-star and unrated reviews are labelled by ``model`` on the first
+    ``MODEL_MAX_CHARS`` characters of their text; without a model, or where the
+    text has no words, by the word lists.
     """
     rating = clean_rating(F.col(rating_column)) if rating_column in df.columns else F.lit(None).cast("double")
     text = F.col(text_column) if text_column in df.columns else F.lit(None).cast("string")
-    rated = df.withColumn("_r", rating)
-    by_rating = (F.col("_r") > 3) | (F.col("_r") < 3)
-    if scorer_factory is None:
-        # Without a classifier every rule is a column expression: one pass.
-        label, score = _lexicon_only(text)
-        return (rated.withColumns({
-            "sentiment": F.when(F.col("_r") > 3, F.lit(POSITIVE)).when(F.col("_r") < 3, F.lit(NEGATIVE))
-                          .otherwise(label),
-            "sentiment_score": F.when(by_rating, F.lit(0.85)).otherwise(score),
-        }).drop("_r"))
-    # With a classifier, the rated rows are split off first so that the
-    # Python scorer only sees the three-star and unrated reviews.
-    decided = rated.filter(by_rating).withColumns({
-        "sentiment": F.when(F.col("_r") > 3, F.lit(POSITIVE)).otherwise(F.lit(NEGATIVE)),
-        "sentiment_score": F.lit(0.85),
-    })
-    ambiguous = model_sentiment(rated.filter(~by_rating | F.col("_r").isNull()), scorer_factory, text_column)
-    return decided.unionByName(ambiguous).drop("_r")
-
-
-MODEL_RESULT = StructType([
-    StructField("label", StringType()),
-    StructField("score", DoubleType()),
-])
-
-
-def map_model_label(label: Column) -> Column:
-    """Classifier label to POSITIVE / NEGATIVE / NEUTRAL (upper-cased first)."""
-    up = F.upper(label)
-    return (F.when(up.isin("POSITIVE", "LABEL_1"), F.lit(POSITIVE))
-            .when(up.isin("NEGATIVE", "LABEL_0"), F.lit(NEGATIVE))
-            .otherwise(F.lit(NEUTRAL)))
-
-
-def model_scores(scorer_factory: Callable[[], Callable[[list[str]], list]]):
-    """An iterator pandas UDF that runs a classifier over Arrow batches.
-
-    The classifier is built once per Python worker. A batch or row that
-    fails gives null, so the caller can fall back to the word lists.
-    """
-
-    @F.pandas_udf(MODEL_RESULT)
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        try:
-            scorer = scorer_factory()
-        except Exception:
-            scorer = None
-        for texts in batches:
-            labels = [None] * len(texts)
-            scores = [None] * len(texts)
-            if scorer is not None:
-                try:
-                    results = scorer([t if t is not None else "" for t in texts.tolist()])
-                    for i, res in enumerate(results):
-                        if res is not None:
-                            labels[i], scores[i] = str(res[0]), float(res[1])
-                except Exception:
-                    pass
-            yield pd.DataFrame({"label": labels, "score": scores})
-
-    return score
-
-
-def model_sentiment(df: DataFrame, scorer_factory: Callable[[], Callable[[list[str]], list]],
-                    text_column: str = "review_text") -> DataFrame:
-    """Label every row of ``df`` with a text classifier on its first 512 characters.
-
-    Rows the classifier cannot score fall back to the word-list rule. Filter
-    to the rows that need a model before calling this: a Python UDF inside a
-    conditional still runs on every row.
-    """
-    text = F.col(text_column)
-    udf = model_scores(scorer_factory)
-    scored = df.withColumn("_model", udf(F.substring(text, 1, MODEL_MAX_CHARS)))
     label, score = _lexicon_only(text)
-    ok = F.col("_model.label").isNotNull() & F.col("_model.score").isNotNull()
-    return (scored.withColumns({
-        "sentiment": F.when(ok, map_model_label(F.col("_model.label"))).otherwise(label),
-        "sentiment_score": F.when(ok, F.col("_model.score")).otherwise(score),
-    }).drop("_model"))
+    rated = df.withColumn("_r", rating)
+    decided = (F.col("_r") > 3) | (F.col("_r") < 3)
+    by_rating = {
+        "sentiment": F.when(F.col("_r") > 3, F.lit(POSITIVE)).when(F.col("_r") < 3, F.lit(NEGATIVE)).otherwise(label),
+        "sentiment_score": F.when(decided, F.lit(0.85)).otherwise(score),
+    }
+    if model is None:
+        return rated.withColumns(by_rating).drop("_r")
+    # Rated reviews are split off, so that the model only sees the others.
+    start = F.substring(text, 1, MODEL_MAX_CHARS)
+    ambiguous = F.coalesce(~decided, F.lit(True)) & (F.size(search_tokens(start)) > 0)
+    labelled = predict_sentiment(model, rated.filter(ambiguous), start).withColumns(
+        {"sentiment": F.col("predicted"), "sentiment_score": F.col("score")}).drop("predicted", "score")
+    return rated.filter(~ambiguous).withColumns(by_rating).unionByName(labelled).drop("_r")

@@ -18,16 +18,19 @@ from __future__ import annotations
 
 import logging
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from revscope.operators import answers as ans
-from revscope.operators import approx, cleaning, competition, filters, metrics, profiles, quality, retrieval, sentiment, trends
+from revscope.operators import approx, cleaning, competition, filters, metrics, profiles, quality, retrieval, sentiment, sentiment_model, trends
 from revscope.plans import pipeline, uploads, views
 from revscope.session import job_dir
 from revscope.sources import index_store
 from revscope.sources.store import parse_dates, save_review_store
-from revscope.sources.tables import input_fingerprint, read_table, write_table
+from revscope.sources.tables import input_fingerprint, materialize, read_table, write_table
+from revscope.streaming.questions import start_answering, streamed_answers
 
 LOG = logging.getLogger("revscope.jobs")
 
@@ -138,26 +141,37 @@ def tag_reviews_rating_first(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sentiment.tag_rating_first(tagged(spark, tables_dir)).select(*TAGGED_COLUMNS)
 
 
-def transformers_scorer():
-    """A sentiment classifier from the ``transformers`` package, when installed.
+def saved_sentiment_model(spark: SparkSession, tables_dir: str) -> PipelineModel | None:
+    """Learn sentiment from the store's labels, held-out reviews aside, save the model and load it again."""
+    model = sentiment_model.fit_sentiment(tagged(spark, tables_dir).filter(~sentiment_model.held_out()))
+    if model is None:
+        return None
+    path = job_dir(spark, "sentiment_model", tables_dir)
+    model.write().overwrite().save(path)
+    return PipelineModel.load(path)
 
-    Loaded once per Python worker. Raises ImportError when the package or the
-    model is unavailable, and the caller then falls back to the word lists.
-    """
-    from transformers import pipeline as hf_pipeline
-
-    clf = hf_pipeline("sentiment-analysis", model="distilbert-base-uncased-finetuned-sst-2-english")
 
-    def score(texts: list[str]) -> list:
-        return [(r["label"], float(r["score"])) for r in clf(texts, truncation=True)]
+def train_sentiment_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Label every stored review with a classifier learned from the store; logs and writes its held-out accuracy.
 
-    return score
+    Without any stored label there is nothing to learn, and every review is NEUTRAL with score 0.5.
+    """
+    reviews = tagged(spark, tables_dir).select("review_id", sentiment_model.held_out().alias("held_out"), "sentiment", "review_text")
+    model = saved_sentiment_model(spark, tables_dir)
+    if model is None:
+        labelled = reviews.withColumns({"predicted": F.lit("NEUTRAL"), "score": F.lit(0.5)})
+    else:
+        labelled = sentiment_model.predict_sentiment(model, reviews, F.col("review_text"))
+    report = job_dir(spark, "sentiment_model_accuracy", tables_dir)
+    write_table(sentiment_model.accuracy(labelled), report)
+    found = spark.read.parquet(report).first()
+    LOG.info("sentiment model: accuracy %s on %d held-out reviews", found["accuracy"], found["reviews"])
+    return labelled.drop("review_text")
 
 
 def model_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rating-first tagging with a text classifier for three-star and unrated reviews."""
-    return sentiment.tag_rating_first(tagged(spark, tables_dir),
-                                      scorer_factory=transformers_scorer).select(*TAGGED_COLUMNS)
+    """Rating-first tagging with the learned classifier for three-star and unrated reviews."""
+    return sentiment.tag_rating_first(tagged(spark, tables_dir), model=saved_sentiment_model(spark, tables_dir)).select(*TAGGED_COLUMNS)
 
 
 # --------------------------------------------------------------------------- store builds
@@ -197,6 +211,16 @@ def activate_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return active.select(*UPLOAD_COLUMNS, "sentiment", "sentiment_score")
 
 
+def upload_search_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Answer questions about uploaded files, each from its own file, and write the answers table."""
+    stops = stop_words(spark, tables_dir)
+    active, index = uploads.load_or_activate(upload_table(spark, tables_dir), stops, job_dir(spark, "active_uploads", tables_dir))
+    asked = read_table(spark, tables_dir, "upload_questions")
+    target = job_dir(spark, "upload_answers", tables_dir)
+    write_table(uploads.answer_upload_questions(asked, active, index, stops), target)
+    return spark.read.parquet(target)
+
+
 def audit_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = upload_table(spark, tables_dir)
     return uploads.audit_uploads(raw, uploads.activate_uploads(raw))
@@ -402,7 +426,8 @@ def search_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _hits(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ans.join_hits(search_reviews(spark, tables_dir), tagged(spark, tables_dir))
+    # Written first, so that Spark knows how few hits there are and need not shuffle the store to fetch them.
+    return ans.join_hits(materialize(search_reviews(spark, tables_dir), "hits"), tagged(spark, tables_dir))
 
 
 def answer_tally(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -426,7 +451,8 @@ def answer_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
     reviews, stops = tagged(spark, tables_dir), stop_words(spark, tables_dir)
     index = stored_review_index(spark, tables_dir)
     qs = retrieval.usable_questions(questions(spark, tables_dir))
-    out = ans.answers(qs, ans.join_hits(retrieval.search(qs, index, stops), reviews))
+    hits = materialize(retrieval.search(qs, index, stops), "hits")
+    out = ans.answers(qs, ans.join_hits(hits, reviews))
     target = job_dir(spark, "answers", tables_dir)
     write_table(out, target)
     return spark.read.parquet(target)
@@ -480,21 +506,24 @@ def stream_weekly_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     return weekly_sentiment(spark, stream_ingest(spark, tables_dir, glob="review_feed.parquet"))
 
 
-def stream_answers(spark: SparkSession, tables_dir: str, questions_dir: str, glob: str | None = None,
-                   files_per_batch: int | None = None) -> DataFrame:
-    """Answer questions arriving as Parquet files in ``questions_dir`` against the stored index."""
-    from revscope.streaming.questions import start_answering, streamed_answers
-
+def start_stream_answers(spark: SparkSession, tables_dir: str, questions_dir: str, out: str, glob: str | None = None,
+                         files_per_batch: int | None = None) -> StreamingQuery:
+    """Start answering questions that arrive as Parquet files in ``questions_dir``, into ``<out>/answers``."""
     index = stored_review_index(spark, tables_dir)
-    out = job_dir(spark, "stream_answers", tables_dir, questions_dir, glob or "")
     reader = spark.readStream.schema(questions(spark, tables_dir).schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    query = start_answering(reader.parquet(questions_dir), tagged(spark, tables_dir), index,
-                            stop_words(spark, tables_dir), f"{out}/answers", f"{out}/_checkpoint")
-    query.awaitTermination()
+    return start_answering(reader.parquet(questions_dir), tagged(spark, tables_dir), index,
+                           stop_words(spark, tables_dir), f"{out}/answers", f"{out}/_checkpoint")
+
+
+def stream_answers(spark: SparkSession, tables_dir: str, questions_dir: str, glob: str | None = None,
+                   files_per_batch: int | None = None) -> DataFrame:
+    """Answer questions arriving as Parquet files in ``questions_dir`` against the stored index."""
+    out = job_dir(spark, "stream_answers", tables_dir, questions_dir, glob or "")
+    start_stream_answers(spark, tables_dir, questions_dir, out, glob, files_per_batch).awaitTermination()
     return streamed_answers(spark, f"{out}/answers")
 
 

@@ -9,20 +9,27 @@ pulled to the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revscope.operators.cleaning import clean_reviews, missing_columns, normalize_columns
 from revscope.operators.metrics import LEADERBOARD_COLUMNS, leaderboard_order, leaderboard_stats
+from revscope.operators.answers import answers
 from revscope.operators.retrieval import (
+    DEFAULT_K,
     MAX_TERMS,
+    best_hits,
     normalise_weights,
     search_corpus,
+    term_counts,
     terms_per_row,
+    usable_questions,
+    with_lowest_ids,
 )
 from revscope.operators.sentiment import tag_sentiment
 from revscope.sources.store import parse_dates
-from revscope.sources.tables import write_table
+from revscope.sources.tables import input_fingerprint, materialize, write_table
 
 UPLOAD_KEY = "upload_id"
 LINE_KEY = "line_no"
@@ -92,16 +99,84 @@ def activate_and_write(uploads: DataFrame, stop_words: DataFrame | None, out_dir
     """Activate every upload and write its review set, audit and index below ``out_dir``.
 
     The active sets are written partitioned by ``upload_id`` (one folder per
-    uploaded file); the written table is read back for the audit and index.
+    uploaded file); the written table is read back for the audit and index. A
+    one-row ``meta`` table, written last, says what they were built from.
     """
     spark = uploads.sparkSession
+    built_from = _built_from(uploads, stop_words)
+    _write_meta(spark, out_dir, "")
     write_table(activate_uploads(uploads).repartition(UPLOAD_KEY), f"{out_dir}/active", partition_by=[UPLOAD_KEY])
-    # Folder names lose their type: small ids would read back as int.
-    active = spark.read.parquet(f"{out_dir}/active").withColumn(UPLOAD_KEY, F.col(UPLOAD_KEY).cast("bigint"))
+    active = _by_upload(spark, f"{out_dir}/active")
     write_table(audit_uploads(uploads, active), f"{out_dir}/audit")
     write_table(upload_index(active, stop_words).repartition(UPLOAD_KEY), f"{out_dir}/index", partition_by=[UPLOAD_KEY])
+    _write_meta(spark, out_dir, f"{built_from}:{_stored_files(spark, out_dir)}")
     return active
 
 
-__all__ = ["activate_uploads", "audit_uploads", "upload_product_leaderboard", "upload_index",
-           "activate_and_write"]
+def _by_upload(spark: SparkSession, path: str) -> DataFrame:
+    # Folder names lose their type: small ids would read back as int.
+    return spark.read.parquet(path).withColumn(UPLOAD_KEY, F.col(UPLOAD_KEY).cast("bigint"))
+
+
+def _built_from(uploads: DataFrame, stop_words: DataFrame | None) -> str:
+    return ":".join(input_fingerprint(df) for df in (uploads, stop_words) if df is not None)
+
+
+def _stored_files(spark: SparkSession, out_dir: str) -> str:
+    return ":".join(input_fingerprint(spark.read.parquet(f"{out_dir}/{name}")) for name in ("active", "index"))
+
+
+def _write_meta(spark: SparkSession, out_dir: str, state: str) -> None:
+    write_table(spark.createDataFrame([(state,)], "state string").coalesce(1), f"{out_dir}/meta")
+
+
+def load_or_activate(uploads: DataFrame, stop_words: DataFrame | None, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The active review sets and their indexes saved at ``out_dir``.
+
+    They are built and saved first when missing, incomplete or made from other files.
+    """
+    spark = uploads.sparkSession
+    try:
+        state = spark.read.parquet(f"{out_dir}/meta").first()["state"]
+        current = state == f"{_built_from(uploads, stop_words)}:{_stored_files(spark, out_dir)}"
+    except AnalysisException:
+        current = False
+    if not current:
+        activate_and_write(uploads, stop_words, out_dir)
+    return _by_upload(spark, f"{out_dir}/active"), _by_upload(spark, f"{out_dir}/index")
+
+
+def search_uploads(questions: DataFrame, active: DataFrame, index: DataFrame, stop_words: DataFrame | None) -> DataFrame:
+    """``(query_id, rank, line_no, relevance)``: each question's best lines of the one upload it asks.
+
+    ``questions`` has ``query_id``, ``upload_id``, ``query`` and ``top_k``. Terms
+    are weighted by the asked upload's own index. Questions without text, or
+    about an upload without active lines, give no rows.
+    """
+    asked = usable_questions(questions)
+    wanted = asked.select("query_id", UPLOAD_KEY, F.coalesce(F.col("top_k").cast("int"), F.lit(DEFAULT_K)).alias("_k"))
+    max_k = wanted.agg(F.max("_k")).first()[0] or DEFAULT_K
+    terms = term_counts(asked, stop_words, "query_id", "query").join(wanted.select("query_id", UPLOAD_KEY), "query_id")
+    idf = index.join(terms.select(UPLOAD_KEY, "term"), [UPLOAD_KEY, "term"], "left_semi").groupBy(UPLOAD_KEY, "term").agg(F.first("idf").alias("idf"))
+    # Written once, so that Spark knows its size when it picks the join.
+    vectors = materialize(normalise_weights(terms.join(idf, [UPLOAD_KEY, "term"]), "query_id")
+                          .select("query_id", UPLOAD_KEY, "term", F.col("weight").alias("qweight")), "vectors")
+    scores = (index.select(UPLOAD_KEY, LINE_KEY, "term", "weight").join(vectors, [UPLOAD_KEY, "term"])
+              .groupBy("query_id", LINE_KEY).agg(F.sum(F.col("qweight") * F.col("weight")).alias("score")))
+    by_line = Window.partitionBy(UPLOAD_KEY).orderBy(LINE_KEY)
+    lowest = active.select(UPLOAD_KEY, LINE_KEY).withColumn("rank", F.row_number().over(by_line)).filter(F.col("rank") <= max_k)
+    fallback = wanted.join(lowest, UPLOAD_KEY).filter(F.col("rank") <= F.col("_k")).select("query_id", LINE_KEY, "rank")
+    return with_lowest_ids(best_hits(scores, "query_id", LINE_KEY, max_k), fallback, wanted.drop(UPLOAD_KEY), "query_id", LINE_KEY)
+
+
+def answer_upload_questions(questions: DataFrame, active: DataFrame, index: DataFrame,
+                            stop_words: DataFrame | None) -> DataFrame:
+    """One answer per question from the lines of the upload it asks; ``sources`` are line numbers."""
+    hits = materialize(search_uploads(questions, active, index, stop_words)
+                       .join(questions.select("query_id", UPLOAD_KEY), "query_id"), "hits")
+    named = [c for c in ("product_name", "sentiment", "star_rating") if c in active.columns]
+    text = [F.col("review_text").alias("_text")] if "review_text" in active.columns else []
+    cited = hits.join(active.select(UPLOAD_KEY, LINE_KEY, *named, *text), [UPLOAD_KEY, LINE_KEY])
+    asked = hits.select("query_id", UPLOAD_KEY).distinct()
+    found = answers(asked, cited.withColumnRenamed(LINE_KEY, "review_id"))
+    return asked.join(found, "query_id").select("query_id", UPLOAD_KEY, *found.columns[1:])

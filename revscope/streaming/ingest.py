@@ -1,26 +1,31 @@
 """Continuous ingest: clean, de-duplicate and tag the review feed as it arrives.
 
-The feed is read with Structured Streaming. Each micro-batch is handled by a
-``foreachBatch`` function that
+The feed is read with Structured Streaming; rows may arrive in any order. Each
+micro-batch is handled by a ``foreachBatch`` function that
 
 1. strips and filters the batch like ``clean_reviews``;
 2. keeps the first arrival of each ``(product_name, review_text,
    review_date)`` key in the batch (earliest ``ingested_at``, then lowest
    ``review_id``);
-3. drops keys already written by earlier batches, however late the new row
-   arrives: there is no watermark, nothing is dropped for lateness;
-4. tags the survivors and writes them, plus the batch's weekly sentiment
-   counts, as partition ``_batch=<id>`` of two tables.
+3. looks the keys up in the rows of earlier batches. A row whose key is held
+   already is dropped, unless it has the earlier ``ingested_at``: then it is
+   written with the label it replaces, and readers see it instead of the row
+   written before;
+4. tags the survivors and writes them, plus the batch's changes to the weekly
+   sentiment counts, as partition ``_batch=<id>`` of two tables.
+
+There is no watermark: nothing is dropped for lateness.
 
 Exactly-once: a batch that is replayed after a failure overwrites its own
-partition (dynamic partition overwrite) and only sees keys from *earlier*
+partitions (dynamic partition overwrite) and only sees keys from *earlier*
 batches, so it writes the same rows again instead of adding copies. Progress
 lives in the streaming checkpoint, so a restart resumes after the last
 committed batch.
 
-Seen keys are compared through a SHA-256 digest of the exact key (length
-prefixed, nulls marked), so the lookup reads one fixed-width column of the
-history.
+Written rows are also partitioned by a bucket of the date text, which is part of
+the key. A batch mostly holds reviews of a few days and thus reads a few
+buckets of the history, and of those only a SHA-256 digest of the exact key
+(length prefixed, nulls marked) and the arrival columns.
 """
 
 from __future__ import annotations
@@ -35,7 +40,10 @@ from revscope.operators.cleaning import drop_incomplete, normalize_columns, stri
 from revscope.operators.sentiment import tag_sentiment
 
 BATCH = "_batch"
+BUCKET = "_bucket"
 KEY = "_key"
+REPLACED = "_replaced"
+DATE_BUCKETS = 64
 
 
 def key_digest(product: Column, text: Column, date: Column) -> Column:
@@ -46,19 +54,29 @@ def key_digest(product: Column, text: Column, date: Column) -> Column:
     return F.unhex(F.sha2(F.concat(part(product), part(text), part(date)), 256))
 
 
-def _history(spark: SparkSession, path: str, batch_id: int, columns: list[str]) -> DataFrame | None:
-    """Rows written by earlier batches; None only when nothing was written yet.
+def with_key(reviews: DataFrame) -> DataFrame:
+    """Add the digest of each review's key and the bucket of its date text."""
+    date = F.col("review_date")
+    return reviews.withColumns({
+        KEY: key_digest(F.col("product_name"), F.col("review_text"), date),
+        BUCKET: F.pmod(F.crc32(F.coalesce(date, F.lit(""))), F.lit(DATE_BUCKETS)).cast("int")})
 
-    Any other failure propagates, so the batch fails and is replayed rather
-    than running without its history.
-    """
+
+def _arrival() -> Column:
+    """Orders the rows of one key: earliest arrival, then lowest id, nulls last."""
+    return F.struct(F.col("ingested_at").isNull().alias("a"), F.col("ingested_at").alias("b"),
+                    F.col("review_id").isNull().alias("c"), F.col("review_id").alias("d"))
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table was written at ``path``; any failure other than its absence propagates."""
     try:
-        hist = _written(spark, path)
+        spark.read.parquet(path)
     except AnalysisException as err:
         if err.getCondition() == "PATH_NOT_FOUND":
-            return None
+            return False
         raise
-    return hist.filter(F.col(BATCH) < F.lit(batch_id)).select(*columns)
+    return True
 
 
 def _written(spark: SparkSession, path: str) -> DataFrame:
@@ -66,46 +84,59 @@ def _written(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(spark.read.parquet(f"{path}_columns").schema).parquet(path)
 
 
-def _write_partition(df: DataFrame, path: str) -> None:
+def _write_partitions(df: DataFrame, path: str, by: list[str]) -> None:
     df.limit(0).write.mode("ignore").parquet(f"{path}_columns")
     (df.write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
-       .partitionBy(BATCH)
+       .partitionBy(*by)
        .parquet(path))
 
 
-def ingest_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
-    """Process one micro-batch into ``<out_dir>/reviews`` and ``<out_dir>/weekly``."""
+def _not_held(first: DataFrame, history: DataFrame) -> DataFrame:
+    """Rows whose key ``history`` lacks, or holds only from a later arrival."""
+    buckets = [r[0] for r in first.select(BUCKET).distinct().collect()]
+    held = (history.filter(F.col(BUCKET).isin(buckets)).join(first.select(KEY), KEY, "left_semi")
+            .groupBy(KEY).agg(F.min(_arrival()).alias("_held"), F.min_by("sentiment", _arrival()).alias(REPLACED)))
+    return (first.join(held, KEY, "left")
+            .filter(F.col("_held").isNull() | (_arrival() < F.col("_held"))).drop("_held"))
+
+
+def ingest_batch(batch: DataFrame, batch_id: int, out_dir: str, mark=None) -> None:
+    """Process one micro-batch into ``<out_dir>/reviews`` and ``<out_dir>/weekly``.
+
+    ``mark`` may add columns to the rows before they are written.
+    """
     spark = batch.sparkSession
-    cleaned = strip_fields(drop_incomplete(normalize_columns(batch)))
-    keyed = cleaned.withColumn(KEY, key_digest(F.col("product_name"), F.col("review_text"), F.col("review_date")))
-    w = Window.partitionBy(KEY).orderBy(F.col("ingested_at").asc_nulls_last(), F.col("review_id").asc_nulls_last())
-    first = keyed.withColumn("_i", F.row_number().over(w)).filter(F.col("_i") == 1).drop("_i")
-    first = cached = first.persist()
+    reviews = f"{out_dir}/reviews"
+    keyed = with_key(strip_fields(drop_incomplete(normalize_columns(batch))))
+    order = Window.partitionBy(KEY).orderBy(_arrival())
+    first = keyed.withColumn("_i", F.row_number().over(order)).filter(F.col("_i") == 1).drop("_i").persist()
     try:
-        history = _history(spark, f"{out_dir}/reviews", batch_id, [KEY])
-        if history is not None:
-            seen = history.join(first.select(KEY), KEY, "left_semi")
-            first = first.join(seen.distinct(), KEY, "left_anti")
-        tagged = tag_sentiment(first).withColumn(BATCH, F.lit(batch_id))
-        _write_partition(tagged, f"{out_dir}/reviews")
-        written = _written(spark, f"{out_dir}/reviews").filter(F.col(BATCH) == batch_id)
-        weekly = (written.withColumn("_d", parse_review_date(F.col("review_date")))
-                  .filter(F.col("_d").isNotNull())
-                  .groupBy(week_start(F.col("_d")).alias("week"), "sentiment")
-                  .agg(F.count(F.lit(1)).alias("count"))
+        if exists(spark, f"{reviews}_columns") and exists(spark, reviews):
+            kept = _not_held(first, _written(spark, reviews).filter(F.col(BATCH) < batch_id))
+        else:
+            kept = first.withColumn(REPLACED, F.lit(None).cast("string"))
+        tagged = tag_sentiment(mark(kept) if mark else kept).withColumn(BATCH, F.lit(batch_id))
+        _write_partitions(tagged.hint("rebalance", F.col(BUCKET)), reviews, [BATCH, BUCKET])
+        one = lambda label, n: F.struct(F.col(label).alias("sentiment"), F.lit(n).alias("n"))
+        weekly = (_written(spark, reviews).filter(F.col(BATCH) == batch_id)
+                  .select(parse_review_date(F.col("review_date")).alias("_d"),
+                          F.explode(F.array(one("sentiment", 1), one(REPLACED, -1))).alias("_c"))
+                  .filter(F.col("_d").isNotNull() & F.col("_c.sentiment").isNotNull())
+                  .groupBy(week_start(F.col("_d")).alias("week"), F.col("_c.sentiment").alias("sentiment"))
+                  .agg(F.sum("_c.n").alias("count"))
                   .withColumn(BATCH, F.lit(batch_id)))
-        _write_partition(weekly.coalesce(1), f"{out_dir}/weekly")
+        _write_partitions(weekly.coalesce(1), f"{out_dir}/weekly", [BATCH])
     finally:
-        cached.unpersist()
+        first.unpersist()
 
 
 def start_ingest(feed_stream: DataFrame, out_dir: str, checkpoint: str,
-                 available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
+                 available_now: bool = True, processing_time: str | None = None, mark=None) -> StreamingQuery:
     """Start the ingest stream from a streaming feed DataFrame."""
     writer = (feed_stream.writeStream
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, batch_id: ingest_batch(df, batch_id, out_dir)))
+              .foreachBatch(lambda df, batch_id: ingest_batch(df, batch_id, out_dir, mark)))
     if processing_time:
         writer = writer.trigger(processingTime=processing_time)
     elif available_now:
@@ -125,12 +156,20 @@ def feed_stream(spark: SparkSession, folder: str, schema, files_per_batch: int |
 
 
 def ingested_reviews(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The reviews the stream has kept so far, without bookkeeping columns."""
-    return _written(spark, f"{out_dir}/reviews").drop(BATCH, KEY)
+    """The reviews the stream has kept so far, without bookkeeping columns.
+
+    Rows that a later batch replaced are left out. Replacements are few, so Spark
+    can broadcast them and the reviews need no shuffle.
+    """
+    rows = _written(spark, f"{out_dir}/reviews")
+    last = rows.filter(F.col(REPLACED).isNotNull()).groupBy(KEY).agg(F.max(BATCH).alias("_last"))
+    return (rows.join(last, KEY, "left").filter(F.col("_last").isNull() | (F.col(BATCH) == F.col("_last")))
+            .drop(BATCH, BUCKET, KEY, REPLACED, "_last"))
 
 
 def weekly_sentiment(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Current weekly sentiment counts: the per-batch counts summed."""
+    """Current weekly sentiment counts: the per-batch changes summed."""
     return (_written(spark, f"{out_dir}/weekly")
                  .groupBy("week", "sentiment")
-                 .agg(F.sum("count").cast("bigint").alias("count")))
+                 .agg(F.sum("count").cast("bigint").alias("count"))
+                 .filter(F.col("count") > 0))
