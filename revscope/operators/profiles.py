@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
 from revscope.functions.dates import week_start
+from revscope.operators.ranking import running_total
 from revscope.operators.trends import numeric_series
 
 EXACT = "decimal(38,8)"
@@ -85,6 +86,29 @@ def _is_numeric(df: DataFrame, column: str) -> bool:
     return isinstance(dtype, (NumericType, BooleanType))
 
 
+def quartiles(df: DataFrame, columns: list[str]) -> DataFrame:
+    """``(column, p25, p50, p75)``: exact quartiles, interpolated linearly between neighbouring values.
+
+    Equal values are counted first and the counts added up in value order over
+    all partitions, so no task holds a column's distinct values. Columns without
+    values give no row.
+    """
+    pairs = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value")) for c in columns])
+    counts = (df.select(F.explode(pairs).alias("p")).select("p.*").filter(F.col("value").isNotNull())
+              .groupBy("column", "value").agg(F.count(F.lit(1)).alias("n")))
+    upto = running_total(counts, [F.col("column"), F.col("value")], "n", "upto")
+    spans = upto.groupBy("column").agg(F.max("upto").alias("end"), F.sum("n").alias("total"))
+    # Position of each value's last row within its column, from 0.
+    placed = upto.join(F.broadcast(spans), "column").withColumn("last", F.col("upto") - F.col("end") + F.col("total") - 1)
+    picks = []
+    for name, share in (("p25", 0.25), ("p50", 0.5), ("p75", 0.75)):
+        at = (F.col("total") - 1) * share
+        low, high = (F.min(F.when(F.col("last") >= edge, F.col("value"))) for edge in (F.floor(at), F.ceil(at)))
+        part = F.first(at - F.floor(at))
+        picks.append(F.when(low == high, low).otherwise((1 - part) * low + part * high).alias(name))
+    return placed.groupBy("column").agg(*picks)
+
+
 def describe_reviews(df: DataFrame, exclude: tuple[str, ...] = ("review_id",)) -> DataFrame:
     """One profile row per column.
 
@@ -103,15 +127,12 @@ def describe_reviews(df: DataFrame, exclude: tuple[str, ...] = ("review_id",)) -
             v = F.col(c).cast("double")
             aggs.append(F.struct(
                 F.lit(c).alias("column"), F.count(v).alias("count"), F.avg(v).alias("mean"),
-                F.stddev_samp(v).alias("std"), F.min(v).alias("min"),
-                F.percentile(v, [0.25, 0.5, 0.75]).alias("q"), F.max(v).alias("max")))
-        wide = df.agg(F.array(*aggs).alias("a"))
-        parts.append(wide.select(F.explode("a").alias("s")).select(
-            F.col("s.column"), F.col("s.count"), F.lit(None).cast("bigint").alias("unique"),
+                F.stddev_samp(v).alias("std"), F.min(v).alias("min"), F.max(v).alias("max")))
+        wide = df.agg(F.array(*aggs).alias("a")).select(F.explode("a").alias("s")).select("s.*")
+        parts.append(wide.join(F.broadcast(quartiles(df, numeric)), "column", "left").select(
+            "column", "count", F.lit(None).cast("bigint").alias("unique"),
             F.lit(None).cast("string").alias("top"), F.lit(None).cast("bigint").alias("freq"),
-            F.col("s.mean"), F.col("s.std"), F.col("s.min"),
-            F.col("s.q")[0].alias("p25"), F.col("s.q")[1].alias("p50"), F.col("s.q")[2].alias("p75"),
-            F.col("s.max")))
+            "mean", "std", "min", "p25", "p50", "p75", "max"))
     if text:
         long = df.select(F.explode(F.array(*[
             F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value")) for c in text

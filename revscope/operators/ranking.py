@@ -42,6 +42,19 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataF
     return ranked.withColumn(name, rank).drop("_pid", "_pos", "_offset")
 
 
+def running_total(df: DataFrame, order: list[Column], amount: str, name: str) -> DataFrame:
+    """Add ``name`` = sum of ``amount`` over all rows up to and including each one in ``order`` (a total order).
+
+    Works like ``global_rank``: every sorted partition adds up its own rows, and
+    a table with one row per partition supplies what comes before it.
+    """
+    sorted_df = materialize(df.orderBy(*order).withColumn("_pid", F.spark_partition_id()), "sorted")
+    before = sorted_df.groupBy("_pid").agg(F.sum(amount).alias("_n")).select(
+        "_pid", F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"))
+    within = F.sum(amount).over(Window.partitionBy("_pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0))
+    return sorted_df.withColumn(name, within).join(F.broadcast(before), "_pid").withColumn(name, F.col(name) + F.col("_before")).drop("_pid", "_before")
+
+
 def first_n(df: DataFrame, order: list[Column], n: int, name: str = "rank") -> DataFrame:
     """The first ``n`` rows in ``order`` with ``name`` = 1..n."""
     top = df.orderBy(*order).limit(n)

@@ -1,8 +1,9 @@
 """A sentiment classifier learned from the labels the store already holds.
 
-Words and word pairs of a review's text are hashed into a sparse vector, and a
-multinomial logistic regression learns the three labels. Fitting and labelling
-are Spark ML jobs; the model is a few megabytes, whatever the number of reviews.
+The words of a review's text are hashed into a sparse vector, and a multinomial
+logistic regression learns the three labels, with a penalty that leaves most
+words without weight. Fitting and labelling are Spark ML jobs; the model is a
+few megabytes, whatever the number of reviews.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revscope.functions.lexicon import NEGATIVE, NEUTRAL, POSITIVE
-from revscope.functions.text import search_tokens, with_bigrams
+from revscope.functions.text import search_tokens
 
 LABELS = [NEGATIVE, NEUTRAL, POSITIVE]
 FEATURES = 1 << 15
@@ -28,7 +29,7 @@ def held_out(id_column: str = "review_id") -> Column:
 
 
 def _with_terms(reviews: DataFrame, text: Column) -> DataFrame:
-    return reviews.withColumn("_terms", with_bigrams(search_tokens(text)))
+    return reviews.withColumn("_terms", search_tokens(text))
 
 
 def fit_sentiment(reviews: DataFrame, text_column: str = "review_text") -> PipelineModel | None:
@@ -43,7 +44,7 @@ def fit_sentiment(reviews: DataFrame, text_column: str = "review_text") -> Pipel
     return Pipeline(stages=[
         HashingTF(inputCol="_terms", outputCol="_features", numFeatures=FEATURES, binary=True),
         LogisticRegression(featuresCol="_features", labelCol="_label", predictionCol="_predicted", probabilityCol="_probability",
-                           rawPredictionCol="_raw", family="multinomial", regParam=0.001, maxIter=40),
+                           rawPredictionCol="_raw", family="multinomial", regParam=0.003, elasticNetParam=1.0, maxIter=40),
         IndexToString(inputCol="_predicted", outputCol="predicted", labels=LABELS),
     ]).fit(known)
 

@@ -358,10 +358,10 @@ def describe_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiles.describe_reviews(tagged(spark, tables_dir))
 
 
-def column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Profiles of the default columns (price, rating, sentiment) per product, stacked."""
+def column_profile(spark: SparkSession, tables_dir: str, column: str | None = None) -> DataFrame:
+    """Profile of a column per product; by default those of price, rating and sentiment, stacked."""
     reviews = store(spark, tables_dir)
-    return profiles.column_profiles_long(reviews, profiles.default_profile_columns(reviews))
+    return profiles.column_profiles_long(reviews, [column] if column else profiles.default_profile_columns(reviews))
 
 
 def compare_columns(spark: SparkSession, tables_dir: str, products=FOCUS_PRODUCT_VARIANTS) -> DataFrame:
@@ -419,9 +419,10 @@ def cosine_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
                                    stop_words(spark, tables_dir))
 
 
-def search_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each question's top-k reviews from the store's saved index."""
-    return retrieval.search(questions(spark, tables_dir), stored_review_index(spark, tables_dir),
+def search_reviews(spark: SparkSession, tables_dir: str, question: str | None = None) -> DataFrame:
+    """The top-k reviews of each stored question, or of the one ``question`` given, from the store's saved index."""
+    asked = questions(spark, tables_dir) if question is None else spark.createDataFrame([(0, question)], "query_id long, query string")
+    return retrieval.search(asked, stored_review_index(spark, tables_dir),
                             stop_words(spark, tables_dir))
 
 

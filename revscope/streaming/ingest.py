@@ -71,7 +71,7 @@ def _arrival() -> Column:
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a table was written at ``path``; any failure other than its absence propagates."""
     try:
-        spark.read.parquet(path)
+        spark.read.schema("any string").parquet(path)  # a schema, as a table without rows tells none
     except AnalysisException as err:
         if err.getCondition() == "PATH_NOT_FOUND":
             return False

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from revscope.functions.numbers import rounded_mean
 from revscope.operators.competition import competitive_position, complaint_terms
-from revscope.operators.profiles import numeric_histogram
+from revscope.operators.profiles import describe_reviews, numeric_histogram
 from revscope.operators.quality import review_quality_flags
 from revscope.operators.retrieval import fit_index
 from revscope.operators.trends import sentiment_movers
@@ -102,3 +102,13 @@ def test_movers_with_very_many_reviews(spark, monkeypatch):
     monkeypatch.setattr(trends, "_weekly_counts", lambda df, group: weekly)
     df = spark.createDataFrame([], "product_name string, review_date timestamp_ntz, sentiment string")
     assert [tuple(r) for r in sentiment_movers(df).collect()] == [(1, "A", 100.0, 50.0, 50.0)]
+
+
+def test_described_columns(spark):
+    rows = [(1, "Acme", 1.0, None), (2, "Acme", 2.0, None), (3, "Lumo", 2.0, None), (4, None, 10.0, None), (5, "Bree", None, None)]
+    got = {r["column"]: r for r in describe_reviews(spark.createDataFrame(rows, "review_id long, brand string, price double, stars double")).collect()}
+    assert list(got) == ["brand", "price", "stars"]
+    assert tuple(got["brand"])[1:5] == (4, 3, "Acme", 2)
+    assert tuple(got["price"])[1:3] == (4, None)
+    assert [got["price"][c] for c in ("mean", "min", "p25", "p50", "p75", "max")] == [3.75, 1.0, 1.75, 2.0, 4.0, 10.0]
+    assert (got["stars"]["count"], got["stars"]["p50"]) == (0, None)

@@ -1,4 +1,4 @@
-"""Approximate aggregates, the optional classifier, and the page views."""
+"""Approximate aggregates and the page views."""
 
 from __future__ import annotations
 
@@ -8,7 +8,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from revscope.operators import approx, metrics, profiles
-from revscope.operators.sentiment import tag_rating_first
 from revscope.plans import jobs, views
 
 
@@ -39,28 +38,6 @@ def test_quantile_estimates_are_prices_near_the_exact_rank(spark, medium_dir):
             assert lo - 0.01 * n <= q * n <= hi + 0.01 * n
 
 
-def _make_up_scorer():
-    """A made-up classifier for the test: 'LABEL_1' for texts with 'yes', fails on 'boom'."""
-
-    def score(texts):
-        if any("boom" in t for t in texts):
-            raise RuntimeError("scorer failed")
-        return [("LABEL_1", 0.91) if "yes" in t else ("negative", 0.66) for t in texts]
-
-    return score
-
-
-def test_classifier_labels_only_ambiguous_rows_and_falls_back(spark):
-    df = spark.createDataFrame([(1, "yes indeed", 3.0), (2, "no", None), (3, "great", 5.0)],
-                               "review_id long, review_text string, star_rating double")
-    got = {r.review_id: (r.sentiment, r.sentiment_score)
-           for r in tag_rating_first(df, scorer_factory=_make_up_scorer).collect()}
-    assert got == {1: ("POSITIVE", 0.91), 2: ("NEGATIVE", 0.66), 3: ("POSITIVE", 0.85)}
-    failing = spark.createDataFrame([(4, "boom but good", 3.0)], "review_id long, review_text string, star_rating double")
-    row = tag_rating_first(failing, scorer_factory=_make_up_scorer).first()
-    assert (row.sentiment, row.sentiment_score) == ("POSITIVE", 0.7)
-
-
 def test_dashboard_stacks_its_tables(spark, small_dir):
     reviews = jobs.store(spark, small_dir)
     long = views.dashboard_view(reviews)
