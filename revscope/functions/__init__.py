@@ -1,34 +0,0 @@
-"""Column expressions shared by the operators."""
-
-from revscope.functions.dates import parse_review_date, week_start
-from revscope.functions.lexicon import (
-    NEGATIVE,
-    NEGATIVE_WORDS,
-    NEUTRAL,
-    POSITIVE,
-    POSITIVE_WORDS,
-    lexicon_margin,
-)
-from revscope.functions.numbers import (
-    round_half_even,
-    round_ratio,
-    rounded_mean,
-    rounded_share_pct,
-    share_pct,
-)
-from revscope.functions.text import (
-    UNICODE_WHITESPACE,
-    is_blank,
-    lexicon_tokens,
-    search_tokens,
-    strip_ws,
-    with_bigrams,
-)
-
-__all__ = [
-    "NEGATIVE", "NEGATIVE_WORDS", "NEUTRAL", "POSITIVE", "POSITIVE_WORDS",
-    "UNICODE_WHITESPACE", "is_blank", "lexicon_margin", "lexicon_tokens",
-    "parse_review_date", "round_half_even", "round_ratio", "rounded_mean",
-    "rounded_share_pct", "search_tokens", "share_pct", "strip_ws", "week_start",
-    "with_bigrams",
-]
