@@ -63,10 +63,13 @@ def exact_duplicates(documents: DataFrame, id_column: str = "doc_id", text_colum
                .repartitionByRange(partitions, "head", "mark", "doc_id")
                .sortWithinPartitions("head", "mark", "content"))
     runs = checkpointed(ordered.select("row", "doc_id", "n_chars", "content").mapInArrow(
-        _runs, "row long, doc_id long, n_chars long, text_sha256 string"))
-    best = runs.groupBy("text_sha256").agg(
-        F.count(F.lit(1)).alias("group_size"),
-        F.min(F.struct((-F.col("n_chars")).alias("length"), F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")).alias("best"))
-    return runs.join(best, "text_sha256").select(
+        _runs, "row long, doc_id long, n_chars long, text_sha256 string").withColumn("part", F.spark_partition_id()))
+    # A text's copies stay apart by partition: only one row for each part of a run meets the others.
+    parts = runs.groupBy("text_sha256", "part").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min(F.struct((-F.col("n_chars")).alias("length"), F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")).alias("first"))
+    best = parts.groupBy("text_sha256").agg(F.sum("n").alias("group_size"), F.min("first").alias("best"))
+    decided = parts.select("text_sha256", "part").join(best, "text_sha256")
+    return runs.join(decided, ["text_sha256", "part"]).select(
         "doc_id", F.col("best.doc_id").alias("keep_id"), "group_size",
         (F.col("row") == F.col("best.row")).alias("kept"), "text_sha256")
