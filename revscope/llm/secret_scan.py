@@ -29,7 +29,8 @@ ASSIGN_LENGTH = 12
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{12,}")
-MIXED = re.compile(r"[0-9].*[A-Za-z]|[A-Za-z].*[0-9]")
+DIGIT = re.compile(r"[0-9]")
+LETTER = re.compile(r"[A-Za-z]")
 CREDENTIALS_PER_KIND = 500
 LEARNED_LENGTH = 200
 SIGNIFICANCE = 0.05
@@ -54,7 +55,7 @@ def candidates(text: str, spans: list[tuple[str, int, int]]) -> list[tuple[str,
     taken = sorted((s, e) for _, s, e in spans)
     out, at = [], 0
     for m in CANDIDATE.finditer(text):
-        if m[0].isalpha() or not MIXED.search(m[0]):
+        if not (DIGIT.search(m[0]) and LETTER.search(m[0])):
             continue
         while at < len(taken) and taken[at][1] <= m.start():
             at += 1
