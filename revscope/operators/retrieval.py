@@ -21,6 +21,8 @@ Distribution: the corpus is hash-partitioned by row id once, which also
 satisfies the term-count aggregate and the per-row norm, so building the
 index shuffles the text once. The vocabulary is bounded by ``max_terms`` and
 is broadcast. Question vectors are written first, so Spark knows whether to broadcast them.
+Saved postings lie in folders by a hash of their term, and a search reads only
+the folders of the terms asked for.
 Per-question top-k uses a constant-limit window, which Spark cuts before the
 shuffle, so a question matching a large share of the rows never gathers all
 its matches in one task.
@@ -38,6 +40,8 @@ from revscope.functions.text import search_tokens, with_bigrams
 from revscope.sources.tables import materialize
 
 MAX_TERMS = 10_000
+TERM_BUCKET = "term_bucket"
+TERM_BUCKETS = 32
 DEFAULT_K = 5
 
 TEXT_COLUMN_CANDIDATES = ("review_text", "review", "customer_review", "user_review", "comment",
@@ -136,11 +140,16 @@ class SearchIndex:
     """A fitted index: vocabulary, postings, and the indexed row ids."""
 
     vocabulary: DataFrame   # term, total, doc_freq, idf
-    postings: DataFrame     # id, term, tf, idf, weight
+    postings: DataFrame     # id, term, tf, idf, weight; term_bucket too once saved
     doc_ids: DataFrame      # id
     id_column: str = "review_id"
 
 
+def term_bucket(term: str = "term") -> Column:
+    """The folder of saved postings that a term belongs to."""
+    return F.pmod(F.xxhash64(term), F.lit(TERM_BUCKETS)).cast("int")
+
+
 def fit_index(docs: DataFrame, stop_words: DataFrame | None, id_column: str = "review_id",
               text_column: str = "corpus", max_terms: int = MAX_TERMS) -> SearchIndex:
     """Fit vocabulary and postings over ``docs(id, text)``."""
@@ -181,7 +190,11 @@ def query_vectors(questions: DataFrame, index: SearchIndex, stop_words: DataFram
 def score_pairs(vectors: DataFrame, index: SearchIndex, id_column: str = "query_id") -> DataFrame:
     """``(query id, doc id, score)`` from question vectors: every pair sharing a term, score > 0."""
     doc_id = index.id_column
-    used = index.postings.select(doc_id, "term", "weight").join(vectors.select("term"), "term", "left_semi")
+    postings = index.postings
+    if TERM_BUCKET in postings.columns:
+        buckets = vectors.select(term_bucket()).distinct().collect()
+        postings = postings.filter(F.col(TERM_BUCKET).isin([b[0] for b in buckets]))
+    used = postings.select(doc_id, "term", "weight").join(vectors.select("term"), "term", "left_semi")
     # Grouped by document first: each posting moves once, however many questions
     # share its term, and the pairs of a document then add up where they are.
     return (used.repartition(doc_id).join(vectors, "term")

@@ -69,10 +69,10 @@ def reads_from(df: DataFrame, path: str) -> bool:
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` once as a Parquet table in the shared checkpoint folder and read it back.
 
-    Cuts the lineage like ``checkpoint()``, but computes the plan only once
-    (an unpersisted RDD checkpoint computes it a second time to write the
-    files) and stores columnar, compressed data. Each call writes a new
-    folder below ``<spark.checkpoint.dir>/revscope/materialized``.
+    Cuts the lineage like ``checkpoint()``, and lets Spark know the table's size
+    and read single columns of it. Each call writes a new folder below
+    ``<spark.checkpoint.dir>/revscope/materialized``, which is deleted when the
+    application ends.
     """
     import uuid
 
@@ -81,4 +81,6 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     spark = df.sparkSession
     path = f"{checkpoint_root(spark)}/revscope/materialized/{label}-{uuid.uuid4().hex}"
     df.write.parquet(path)
+    written = spark._jvm.org.apache.hadoop.fs.Path(path)
+    written.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(written)
     return spark.read.parquet(path)

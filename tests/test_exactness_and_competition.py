@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 
 from pyspark.sql import functions as F
@@ -34,7 +35,7 @@ def test_index_with_a_lost_or_changed_file_is_absent(spark, scratch):
     for damage in (os.remove, lambda p: open(p, "wb").write(b"junk")):
         save_index(fit_index(docs, None, "doc_id", "text"), scratch, "x")
         assert load_index(spark, scratch, "x").postings.count() == 40 * 5
-        damage(next(os.path.join(f"{scratch}/postings", f) for f in sorted(os.listdir(f"{scratch}/postings")) if f.startswith("part")))
+        damage(min(glob.glob(f"{scratch}/postings/*/part*")))
         spark.catalog.refreshByPath(f"{scratch}/postings")
         assert load_index(spark, scratch, "x") is None
 

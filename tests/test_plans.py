@@ -5,6 +5,8 @@ from __future__ import annotations
 import contextlib
 import io
 
+import re
+
 import pytest
 
 from revscope.operators import metrics
@@ -58,6 +60,11 @@ def test_question_side_is_broadcast_and_top_k_is_cut_early(spark, small_dir):
     assert "WindowGroupLimit" in text
 
 
+def test_a_question_reads_only_the_postings_of_its_terms(spark, small_dir):
+    text = plan_text(jobs.search_reviews(spark, small_dir, question="battery"))
+    assert re.search(r"PartitionFilters: \[isnotnull\(term_bucket#\d+\), \(term_bucket#\d+ = \d+\)\]", text)
+
+
 def test_leaderboard_ranks_without_a_single_task_over_products(spark, small_dir):
     text = plan_text(jobs.product_leaderboard(spark, small_dir))
     lines = text.splitlines()
