@@ -9,10 +9,13 @@ smallest hash of ``ANCHOR`` words in the window), so that equal windows always
 carry equal anchors. Each distinct segment of a block goes once, with its
 smallest document id, to the shard its anchor names. A shard keeps the anchors
 that occur more than once, builds a compressed index over their distinct
-segments, and streams the segments through it by backward search. Only
-findings travel back to the blocks, which then rewrite their own documents. A
-passage found in a third of all documents thus reaches its shard once per
-block, not once per document.
+segments, and streams the segments through it by backward search. Segments are
+counted by anchor first: where very many distinct ones share an anchor, as
+around a common short line, they are cut into single windows, each with the hash
+of all its words as anchor, so that they spread over the shards and equal
+windows still meet. Only findings travel back to the blocks, which then rewrite
+their own documents. A passage found in a third of all documents thus reaches
+its shard once per block, not once per document.
 """
 
 from __future__ import annotations
@@ -34,6 +37,7 @@ from revscope.llm.words import encoded, mixed, range_hashes, word_hashes
 WINDOW = 13
 ANCHOR = 4
 BLOCK_DOCUMENTS = 2048
+HOT_SEGMENTS = 10_000
 _NO_ID = np.iinfo(np.int64).max
 _SENT = "block long, shard long, anchors binary, owners binary, words binary"
 _FOUND = "block long, shard long, positions binary, firsts binary"
@@ -42,7 +46,7 @@ _FOUND = "block long, shard long, positions binary, firsts binary"
 class _Block:
     """The distinct segments of a block's documents, in an order that reruns repeat."""
 
-    def __init__(self, ids: pd.Series, texts: pd.Series, shards: int, window: int):
+    def __init__(self, ids: pd.Series, texts: pd.Series, shards: int, window: int, hot: np.ndarray):
         raw = [encoded(t).split() for t in texts]
         self.counts = np.array([len(w) for w in raw], np.int64)
         self.ids = np.array([_NO_ID if pd.isna(i) else int(i) for i in ids], np.int64)
@@ -72,8 +76,14 @@ class _Block:
         if not len(self.starts):
             return
         windows = np.add.reduceat(whole.astype(np.int64), self.starts)
-        self.ends = self.starts + windows + window - 1
         anchor = lowest[self.starts]
+        if (cut := np.isin(anchor, hot)).any():
+            spans = np.where(cut, windows, 1)
+            within = np.arange(int(spans.sum())) - np.repeat(np.cumsum(spans) - spans, spans)
+            self.starts = np.repeat(self.starts, spans) + within
+            windows, anchor, cut = np.repeat(np.where(cut, 1, windows), spans), np.repeat(anchor, spans), np.repeat(cut, spans)
+            anchor[cut] = range_hashes(hashes, self.starts[cut], self.starts[cut] + window)
+        self.ends = self.starts + windows + window - 1
         _, first, self.group = np.unique(range_hashes(hashes, self.starts, self.ends) + anchor,
                                          return_index=True, return_inverse=True)
         self.first = first
@@ -88,6 +98,27 @@ class _Block:
         yield from zip(shards.tolist(), np.split(order, at[1:]), strict=True) if len(shards) else ()
 
 
+def _hot_anchors(documents: DataFrame, window: int) -> np.ndarray:
+    """Anchors of more than ``HOT_SEGMENTS`` distinct segments.
+
+    Segments are distinct within ``BLOCK_DOCUMENTS`` neighbouring documents. An
+    anchor's only segment among these is left out, which keeps the counts far
+    smaller than the text. Which anchors are found changes where equal windows
+    meet, never whether they do.
+    """
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            for at in range(0, len(pdf), BLOCK_DOCUMENTS):
+                part = pdf.iloc[at:at + BLOCK_DOCUMENTS]
+                b = _Block(pd.Series(0, part.index), part["text"], 1, window, np.zeros(0, np.uint64))
+                if len(b.shard):
+                    anchor, n = np.unique(b.anchor, return_counts=True)
+                    yield pd.DataFrame({"anchor": anchor[n > 1].view(np.int64), "n": n[n > 1]})
+
+    hot = documents.select("text").mapInPandas(count, "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n"))
+    return np.array([r.anchor for r in hot.where(F.col("n") > HOT_SEGMENTS).collect()], np.int64).view(np.uint64)
+
+
 def _sent_segments(block: int, b: _Block) -> pd.DataFrame:
     rows = []
     if len(b.shard):
@@ -203,14 +234,15 @@ def remove_repeated_passages(documents: DataFrame, id_column: str = "doc_id", te
     largest. Other input columns are not read. An empty table gives no rows.
     """
     blocks = max(1, -(-documents.count() // BLOCK_DOCUMENTS))
-    dealt = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text")).withColumn(
-        "block", F.pmod(F.xxhash64(F.coalesce("doc_id", F.lit(-1))), F.lit(blocks)))
+    rows = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
+    hot = _hot_anchors(rows, window)
+    dealt = rows.withColumn("block", F.pmod(F.xxhash64(F.coalesce("doc_id", F.lit(-1))), F.lit(blocks)))
 
     def send(pdf: pd.DataFrame) -> pd.DataFrame:
-        return _sent_segments(int(pdf["block"].iat[0]), _Block(pdf["doc_id"], pdf["text"], blocks, window))
+        return _sent_segments(int(pdf["block"].iat[0]), _Block(pdf["doc_id"], pdf["text"], blocks, window, hot))
 
     def rewrite(pdf: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
-        out = _rewritten(_Block(pdf["doc_id"], pdf["text"], blocks, window), found, window)
+        out = _rewritten(_Block(pdf["doc_id"], pdf["text"], blocks, window, hot), found, window)
         if digest_only:
             out["kept_text"] = [hashlib.sha256(t.encode()).hexdigest() for t in out["kept_text"]]
         return out.rename(columns={"kept_text": kept})

@@ -5,6 +5,9 @@ from __future__ import annotations
 import hashlib
 import random
 
+import numpy as np
+
+from revscope.llm import substring_dedup
 from revscope.llm.substring_dedup import remove_repeated_passages
 
 SCHEMA = "doc_id long, text string, block string, n_words string"
@@ -49,6 +52,28 @@ def test_matches_dictionary_of_windows(spark, monkeypatch):
     assert sum(r.n_removed for r in got) > 500
 
 
+def test_common_line_spreads_over_shards(spark, monkeypatch):
+    """Made-up texts around one short line: few segments share an anchor, and the result stays exact."""
+    monkeypatch.setattr(substring_dedup, "BLOCK_DOCUMENTS", 50)
+    monkeypatch.setattr(substring_dedup, "HOT_SEGMENTS", 100, raising=False)
+    rng = random.Random(4)
+    line = "all of these words stand in every text here".split()
+    around = [[f"a{rng.randrange(10**6)}" for _ in range(16)] for _ in range(350)]
+    around += [rng.choice(around)[:8] + rng.choice(around)[8:] for _ in range(50)]
+    rows = [(i, " ".join(a[:8] + line + a[8:]), "x", None) for i, a in enumerate(around)]
+    earlier = substring_dedup._earlier_places
+
+    def watched(sent, window):
+        _, counts = np.unique(np.frombuffer(b"".join(sent["anchors"]), np.uint32), return_counts=True)
+        assert counts.max() <= 100, "one anchor holds most texts"
+        return earlier(sent, window)
+
+    monkeypatch.setattr(substring_dedup, "_earlier_places", watched)
+    got = remove_repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r.doc_id: (r.n_words, r.n_removed, r.kept_text) for r in got} == expected(rows, 13)
+    assert sum(r.n_removed for r in got) >= 50 * 13
+
+
 def test_digests_and_empty_table(spark):
     df = spark.createDataFrame([(1, "a b")], SCHEMA.split(", block")[0])
     assert remove_repeated_passages(df, digest_only=True).first().kept_sha256 == hashlib.sha256(b"a b").hexdigest()
