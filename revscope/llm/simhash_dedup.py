@@ -84,14 +84,11 @@ def anchors(prints: np.ndarray, max_distance: int) -> tuple[np.ndarray, np.ndarr
 def _roots(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """The smallest position linked to each of ``size`` positions."""
     root = np.arange(size)
-    while len(a):
-        low = np.minimum(root[a], root[b])
-        np.minimum.at(root, root[a], low)
-        np.minimum.at(root, root[b], low)
-        root = root[root]
-        apart = root[a] != root[b]
-        a, b = a[apart], b[apart]
-    while (root != root[root]).any():
+    while (apart := root[a] != root[b]).any():
+        left, right = root[a[apart]], root[b[apart]]
+        low = np.minimum(left, right)
+        np.minimum.at(root, left, low)
+        np.minimum.at(root, right, low)
         root = root[root]
     return root
 

@@ -10,7 +10,7 @@ import xxhash
 
 from revscope.llm.components import connected_components
 from revscope.llm.exact_dedup import exact_duplicates
-from revscope.llm.simhash_dedup import fingerprint, near_duplicates
+from revscope.llm.simhash_dedup import _roots, fingerprint, near_duplicates
 from revscope.llm.source_mix import mix_sources, targets
 
 SCHEMA = "doc_id long, text string, source string, size long, row long, print long"
@@ -48,6 +48,12 @@ def test_exact_copies_of_repeated_rows_and_empty_table(spark):
     assert exact_duplicates(df.limit(0)).count() == 0
 
 
+def test_linked_positions_share_their_smallest():
+    chain = np.array([(1, 8), (2, 8), (2, 7), (3, 7), (3, 5), (5, 6), (4, 6), (4, 9), (0, 9)])
+    assert _roots(11, *chain.T).tolist() == [0] * 10 + [10]
+    assert _roots(3, *np.zeros((2, 0), np.int64)).tolist() == [0, 1, 2]
+
+
 def plain_fingerprint(text):
     words = (text or "").encode().lower().split()
     shingles = [b" ".join(words[i:i + 3]) for i in range(max(1, len(words) - 2))] if words else []
