@@ -9,6 +9,7 @@ from revscope.llm.exact_dedup import exact_duplicates
 from revscope.llm.language_model import score_documents
 from revscope.llm.license_scan import find_licenses
 from revscope.llm.neighbours import nearest_neighbours
+from revscope.llm.packing import pack_documents
 from revscope.llm.quality import learn_quality, score_quality
 from revscope.llm.secret_scan import find_secrets
 from revscope.llm.simhash_dedup import near_duplicates
@@ -67,3 +68,8 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def text_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How predictable each document's words are from their surroundings."""
     return score_documents(read_table(spark, tables_dir, "documents"))
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where the tokens of each document lie in training sequences of 2,048."""
+    return pack_documents(read_table(spark, tables_dir, "documents"), digest_only=True)
