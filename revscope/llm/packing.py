@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -26,33 +27,46 @@ from revscope.llm.words import encoded
 SEQUENCE_TOKENS = 2048
 END_OF_TEXT = 1
 HELD_TOKENS = 8_000_000
-_WORDS_AT_ONCE = 100_000
+_WORDS_AT_ONCE = 200_000
 _TASK_BITS = 38
 
 
 class ByteEncoder(Encoder):
     """Encodes texts as arrays of 32-bit ids, remembering each word's ids as bytes."""
 
+    before: dict[bytes, bytes] = {}
+
     def _remember(self, words: set[bytes]) -> None:
         if len(self.known) + len(words) > REMEMBERED_WORDS:
-            self.known = {w: self.known[w] for w in words if w in self.known}
-        new = [w for w in words if w not in self.known]
+            # Words met again move on from the older half, the others are forgotten at the next turn.
+            self.before, self.known = self.known, {}
+        missing = words - self.known.keys()
+        met = missing & self.before.keys()
+        self.known.update((w, self.before[w]) for w in met)
+        new = missing - met
         short = [w for w in new if len(w) <= self.long_piece]
-        for word, found in zip(short, self.tokenizer.encode_batch([w.decode() for w in short], add_special_tokens=False), strict=True):
-            self.known[word] = np.array(found.ids, "<u4").tobytes()
-        for word in new:
-            if len(word) > self.long_piece:
-                self.known[word] = np.array(self._long_word(word.decode()), "<u4").tobytes()
-
-    def ids(self, text: object) -> bytes:
-        """The ids of a text, four bytes each, lowest byte first."""
-        words, out = encoded(text).split(), []
-        for at in range(0, len(words), _WORDS_AT_ONCE):
-            part = words[at:at + _WORDS_AT_ONCE]
-            if not self.known.keys() >= (distinct := set(part)):
-                self._remember(distinct)
-            out.append(b"".join(map(self.known.__getitem__, part)))
-        return b"".join(out)
+        found = self.tokenizer.encode_batch_fast([w.decode() for w in short], add_special_tokens=False)
+        self.known.update((w, array("I", e.ids).tobytes()) for w, e in zip(short, found, strict=True))
+        self.known.update((w, array("I", self._long_word(w.decode())).tobytes()) for w in new if len(w) > self.long_piece)
+
+    def ids(self, texts: list[object]) -> Iterator[bytes]:
+        """The ids of each text, four bytes each, lowest byte first.
+
+        New words of many texts are encoded at once, as every call has its cost.
+        """
+        words, held = [], 0
+        for text in texts:
+            words.append(encoded(text).split())
+            held += len(words[-1])
+            if held >= _WORDS_AT_ONCE:
+                yield from self._joined_ids(words)
+                words, held = [], 0
+        yield from self._joined_ids(words)
+
+    def _joined_ids(self, texts: list[list[bytes]]) -> Iterator[bytes]:
+        self._remember(set().union(*texts))
+        for words in texts:
+            yield b"".join(map(self.known.__getitem__, words))
 
 
 @lru_cache(maxsize=2)
@@ -146,8 +160,8 @@ def pack_documents(documents: DataFrame, vocabulary: str | None = None, capacity
         end = np.array([END_OF_TEXT], "<u4").tobytes()
         first, held, pieces = TaskContext.get().partitionId() << _TASK_BITS, 0, []
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                ids = encoder.ids(text) + end
+            for doc_id, ids in zip(batch["doc_id"], encoder.ids(batch["text"].tolist()), strict=True):
+                ids += end
                 total = len(ids) // 4
                 for start in range(0, total, capacity):
                     part = ids[4 * start:4 * (start + capacity)]
