@@ -9,11 +9,14 @@ that sequence. Nothing is shuffled, and a task holds a bounded number of tokens.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import zlib
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -29,6 +32,14 @@ END_OF_TEXT = 1
 HELD_TOKENS = 8_000_000
 _WORDS_AT_ONCE = 200_000
 _TASK_BITS = 38
+# How the vocabulary's tokenizer splits a lower-case text into pieces.
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+# The same for plain words: ASCII and Latin letters, whose lower case and classes no Unicode version changes.
+_PLAIN = re.compile("[!-~\u00c0-\u012f\u0131-\u017f]+")
+_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_]+|\d|(?:[^\w\s]|_)+")
+# The letters that stand for bytes in the vocabulary: printable ones for themselves, the others from 256 on.
+_PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_BYTE_LETTERS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
 
 
 class ByteEncoder(Encoder):
@@ -40,15 +51,47 @@ class ByteEncoder(Encoder):
         if len(self.known) + len(words) > REMEMBERED_WORDS:
             # Words met again move on from the older half, the others are forgotten at the next turn.
             self.before, self.known = self.known, {}
-        missing = words - self.known.keys()
-        met = missing & self.before.keys()
-        self.known.update((w, self.before[w]) for w in met)
-        new = missing - met
-        short = [w for w in new if len(w) <= self.long_piece]
-        found = self.tokenizer.encode_batch_fast([w.decode() for w in short], add_special_tokens=False)
-        self.known.update((w, array("I", e.ids).tobytes()) for w, e in zip(short, found, strict=True))
+        new = []
+        for word in words:
+            if word not in self.known:
+                if (ids := self.before.get(word)) is None:
+                    new.append(word)
+                else:
+                    self.known[word] = ids
+        short = [(w, w.decode()) for w in new if len(w) <= self.long_piece]
+        plain = [p for p in short if self.splits_plainly and _PLAIN.fullmatch(p[1]) and "<|" not in p[1]]
+        if plain:
+            self._remember_plain(*zip(*plain, strict=True))
+        rest = [p for p in short if p[0] not in self.known]
+        found = self.tokenizer.encode_batch_fast([text for _, text in rest], add_special_tokens=False)
+        self.known.update((w, array("I", e.ids).tobytes()) for (w, _), e in zip(rest, found, strict=True))
         self.known.update((w, array("I", self._long_word(w.decode())).tobytes()) for w in new if len(w) > self.long_piece)
 
+    @cached_property
+    def splits_plainly(self) -> bool:
+        """Whether the file splits words by ``SPLIT``, which ``_PIECES`` does too for plain words."""
+        split = json.loads(self.content)["pre_tokenizer"].get("pretokenizers", [{}])[0]
+        return split.get("pattern") == {"Regex": SPLIT}
+
+    @cached_property
+    def closing(self) -> np.ndarray:
+        """For every id, whether its token ends a piece."""
+        mark = json.loads(self.content)["model"]["end_of_word_suffix"]
+        vocabulary = self.tokenizer.get_vocab()
+        closing = np.zeros(max(vocabulary.values()) + 1, bool)
+        closing[[i for token, i in vocabulary.items() if token.endswith(mark)]] = True
+        return closing
+
+    def _remember_plain(self, words: tuple[bytes, ...], texts: tuple[str, ...]) -> None:
+        """Split words here and have the bare model encode all pieces in one call: three times as fast."""
+        split = [_PIECES.findall(text.lower()) for text in texts]
+        pieces = [p if p.isascii() else p.encode().decode("latin-1").translate(_BYTE_LETTERS) for p in chain.from_iterable(split)]
+        (found,) = self.pieces[True].encode_batch_fast([pieces], is_pretokenized=True, add_special_tokens=False)
+        numbers = np.array(found.ids, "<u4")
+        ends = 4 * np.r_[0, np.flatnonzero(self.closing[numbers]) + 1][np.cumsum([0, *map(len, split)])]
+        ids = numbers.tobytes()
+        self.known.update((w, ids[a:b]) for w, a, b in zip(words, ends.tolist(), ends[1:].tolist(), strict=False))
+
     def ids(self, texts: list[object]) -> Iterator[bytes]:
         """The ids of each text, four bytes each, lowest byte first.
 
