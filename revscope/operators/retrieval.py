@@ -26,6 +26,11 @@ the folders of the terms asked for.
 Per-question top-k uses a constant-limit window, which Spark cuts before the
 shuffle, so a question matching a large share of the rows never gathers all
 its matches in one task.
+
+A saved index also knows each term's heaviest rows. A search scores those first,
+which gives a score that each question's k-th hit reaches at least. Its most frequent
+terms that together cannot reach that score then find no rows of their own: their
+postings only count for rows that other terms have brought close enough.
 """
 
 from __future__ import annotations
@@ -43,6 +48,11 @@ MAX_TERMS = 10_000
 TERM_BUCKET = "term_bucket"
 TERM_BUCKETS = 32
 DEFAULT_K = 5
+HEAVIEST_ROWS = 16
+# With fewer matches of questions and rows, scoring them all is quicker than telling which matter.
+FEW_MATCHES = 50_000_000
+# Scores closer than this may have the same relevance.
+ROUNDING = 0.001
 
 TEXT_COLUMN_CANDIDATES = ("review_text", "review", "customer_review", "user_review", "comment",
                           "text", "description", "feedback", "summary")
@@ -143,6 +153,7 @@ class SearchIndex:
     postings: DataFrame     # id, term, tf, idf, weight; term_bucket too once saved
     doc_ids: DataFrame      # id
     id_column: str = "review_id"
+    heaviest: DataFrame | None = None  # term, doc_freq, rows (id and weight, heaviest first); only once saved
 
 
 def term_bucket(term: str = "term") -> Column:
@@ -150,6 +161,14 @@ def term_bucket(term: str = "term") -> Column:
     return F.pmod(F.xxhash64(term), F.lit(TERM_BUCKETS)).cast("int")
 
 
+def heaviest_rows(postings: DataFrame, vocabulary: DataFrame, id_column: str) -> DataFrame:
+    """``(term, doc_freq, rows)``: ids and weights of the few rows in which each term weighs most."""
+    order = Window.partitionBy("term").orderBy(F.desc("weight"), id_column)
+    first = postings.select("term", "weight", id_column).withColumn("_r", F.row_number().over(order)).filter(F.col("_r") <= HEAVIEST_ROWS)
+    ranked = first.groupBy("term").agg(F.array_sort(F.collect_list(F.struct("_r", "weight", id_column))).alias("rows"))
+    return ranked.join(F.broadcast(vocabulary.select("term", "doc_freq")), "term")
+
+
 def fit_index(docs: DataFrame, stop_words: DataFrame | None, id_column: str = "review_id",
               text_column: str = "corpus", max_terms: int = MAX_TERMS) -> SearchIndex:
     """Fit vocabulary and postings over ``docs(id, text)``."""
@@ -187,22 +206,65 @@ def query_vectors(questions: DataFrame, index: SearchIndex, stop_words: DataFram
     return normalise_weights(joined, id_column).select(id_column, "term", F.col("weight").alias("qweight"))
 
 
-def score_pairs(vectors: DataFrame, index: SearchIndex, id_column: str = "query_id") -> DataFrame:
-    """``(query id, doc id, score)`` from question vectors: every pair sharing a term, score > 0."""
-    doc_id = index.id_column
+def used_postings(vectors: DataFrame, index: SearchIndex) -> DataFrame:
+    """``(doc id, term, weight)`` of the terms that ``vectors`` ask for."""
     postings = index.postings
     if TERM_BUCKET in postings.columns:
         buckets = vectors.select(term_bucket()).distinct().collect()
         postings = postings.filter(F.col(TERM_BUCKET).isin([b[0] for b in buckets]))
-    used = postings.select(doc_id, "term", "weight").join(vectors.select("term"), "term", "left_semi")
+    return postings.select(index.id_column, "term", "weight").join(vectors.select("term"), "term", "left_semi")
+
+
+def score_pairs(vectors: DataFrame, index: SearchIndex, id_column: str = "query_id") -> DataFrame:
+    """``(query id, doc id, score)`` from question vectors: every pair sharing a term, score > 0."""
+    doc_id = index.id_column
     # Grouped by document first: each posting moves once, however many questions
     # share its term, and the pairs of a document then add up where they are.
-    return (used.repartition(doc_id).join(vectors, "term")
+    return (used_postings(vectors, index).repartition(doc_id).join(vectors, "term")
                 .groupBy(id_column, doc_id)
                 .agg(F.sum(F.col("qweight") * F.col("weight")).alias("score"))
                 .filter(F.col("score") > 0))
 
 
+def split_terms(vectors: DataFrame, index: SearchIndex, wanted: DataFrame, id_column: str = "query_id") -> DataFrame:
+    """Tell which terms of a question must find rows and which need only add to rows found.
+
+    ``wanted`` holds each question's ``_k``. Returns the vectors with ``floor``, a
+    score that the question's k-th hit reaches, ``finds``, and ``slack``, the most that
+    all terms which do not find rows can add to one.
+    """
+    doc_id = index.id_column
+    known = materialize(vectors.join(index.heaviest, "term"), "question_terms")
+    tried = known.select(id_column, F.explode(f"rows.{doc_id}").alias(doc_id)).distinct()
+    scores = (used_postings(vectors, index).join(tried.join(vectors, id_column), [doc_id, "term"])
+              .groupBy(id_column, doc_id).agg(F.sum(F.col("qweight") * F.col("weight")).alias("score")))
+    place = Window.partitionBy(id_column).orderBy(F.desc("score"))
+    floors = (scores.withColumn("_r", F.row_number().over(place)).join(wanted, id_column).filter(F.col("_r") == F.col("_k"))
+              .select(id_column, (F.col("score") - ROUNDING).alias("floor")))
+    question = Window.partitionBy(id_column)
+    most = F.col("qweight") * F.col("rows")[0]["weight"]
+    upto = F.sum(most).over(question.orderBy(F.desc("doc_freq"), "term").rowsBetween(Window.unboundedPreceding, 0))
+    return (known.join(floors, id_column, "left").withColumn("floor", F.coalesce("floor", F.lit(0.0)))
+            .withColumn("finds", upto >= F.col("floor"))
+            .withColumn("slack", F.sum(F.when(~F.col("finds"), most).otherwise(0.0)).over(question))
+            .select(id_column, "term", "qweight", "floor", "finds", "slack"))
+
+
+def score_contenders(vectors: DataFrame, index: SearchIndex, wanted: DataFrame, id_column: str = "query_id") -> DataFrame:
+    """``(query id, doc id, score)`` as ``score_pairs``, but only pairs that can be among a question's ``_k`` best."""
+    doc_id = index.id_column
+    terms = materialize(split_terms(vectors, index, wanted, id_column), "split_terms")
+    postings = used_postings(vectors, index).repartition(doc_id)
+    part = F.sum(F.col("qweight") * F.col("weight"))
+    found = (postings.join(terms.filter("finds"), "term").groupBy(id_column, doc_id)
+             .agg(part.alias("score"), F.first("floor").alias("floor"), F.first("slack").alias("slack"))
+             .filter(F.col("score") + F.col("slack") >= F.col("floor")))
+    added = (found.filter("slack > 0").select(id_column, doc_id).join(terms.filter("NOT finds"), id_column)
+             .join(postings, [doc_id, "term"]).groupBy(id_column, doc_id).agg(part.alias("added")))
+    return (found.join(added, [id_column, doc_id], "left")
+            .select(id_column, doc_id, (F.col("score") + F.coalesce("added", F.lit(0.0))).alias("score")).filter(F.col("score") > 0))
+
+
 def cosine_scores(questions: DataFrame, index: SearchIndex, stop_words: DataFrame | None,
                   id_column: str = "query_id", text_column: str = "query") -> DataFrame:
     """``(query id, doc id, score)`` for every pair sharing a term, score > 0, unrounded."""
@@ -238,12 +300,13 @@ def with_lowest_ids(best: DataFrame, fallback: DataFrame, wanted: DataFrame, id_
 
 def search(questions: DataFrame, index: SearchIndex, stop_words: DataFrame | None,
            id_column: str = "query_id", text_column: str = "query", k_column: str | None = "top_k",
-           default_k: int = DEFAULT_K) -> DataFrame:
+           default_k: int = DEFAULT_K, few_matches: int = FEW_MATCHES) -> DataFrame:
     """``(query id, rank, doc id, relevance)``: the k best rows per usable question.
 
     k is the question's ``k_column`` value, or ``default_k`` when null or absent.
     A question without any positive relevance gets the k lowest ids at
-    relevance 0.
+    relevance 0. Above ``few_matches`` pairs of a question's term and a row with it, only
+    rows that can be among the best are scored.
     """
     doc_id = index.id_column
     qs = usable_questions(questions, id_column, text_column)
@@ -254,7 +317,10 @@ def search(questions: DataFrame, index: SearchIndex, stop_words: DataFrame | Non
 
     # Written once, so that Spark knows its size when it picks the join.
     vectors = materialize(query_vectors(questions, index, stop_words, id_column, text_column), "vectors")
-    best = best_hits(score_pairs(vectors, index, id_column), id_column, doc_id, max_k)
+    matches = vectors.join(F.broadcast(index.vocabulary), "term").agg(F.sum("doc_freq")).first()[0] or 0
+    scores = (score_pairs(vectors, index, id_column) if index.heaviest is None or matches <= few_matches
+              else score_contenders(vectors, index, wanted, id_column))
+    best = best_hits(scores, id_column, doc_id, max_k)
     lowest = (index.doc_ids.select(doc_id).orderBy(doc_id).limit(max_k)
               .withColumn("rank", F.row_number().over(Window.orderBy(doc_id))))
     ranks = F.when(F.col("_k") >= 1, F.sequence(F.lit(1), F.col("_k"))).otherwise(F.array().cast("array<int>"))

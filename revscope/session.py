@@ -25,7 +25,7 @@ RECOMMENDED_CONF = {
 
 # Part of every job folder's name: raising it keeps new code from resuming
 # streams or reusing tables written with an older layout.
-OUTPUT_LAYOUT = "5"
+OUTPUT_LAYOUT = "6"
 
 
 def build_session(master: str | None = None, app_name: str = "revscope",
