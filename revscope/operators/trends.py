@@ -7,6 +7,8 @@ figures. Series are one point per review, not per day.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -43,13 +45,12 @@ def weekly_positive_share(df: DataFrame) -> DataFrame:
                     (F.col("_pos") * F.lit(100.0) / F.col("_n")).alias("pos_pct")))
 
 
-def _mover_candidates(df: DataFrame, group: list[str]) -> DataFrame:
+def _mover_candidates(weekly: DataFrame, group: list[str]) -> DataFrame:
     """Each product's last two observed weeks as one row, with exact rounded figures.
 
     The window is partitioned by product: a product has at most one row per
     week after the weekly aggregate, so even the busiest product is small here.
     """
-    weekly = _weekly_counts(df, group + ["product_name"])
     w = Window.partitionBy(*group, "product_name").orderBy(F.col("week").desc())
     last_two = (weekly.withColumn("_i", F.row_number().over(w))
                       .filter(F.col("_i") <= 2))
@@ -72,29 +73,32 @@ def sentiment_movers(df: DataFrame, top_n: int = 5) -> DataFrame:
     """Products whose positive share changed most between their last two observed weeks."""
     if not all(c in df.columns for c in ("review_date", "sentiment", "product_name")):
         return df.sparkSession.createDataFrame([], MOVER_COLUMNS)
-    cands = _mover_candidates(df, [])
+    return movers_of_weeks(_weekly_counts(df, ["product_name"]), [], top_n).orderBy("rank")
+
+
+def movers_of_weeks(weekly: DataFrame, group: Sequence[str], top_n: int = 5) -> DataFrame:
+    """The biggest movers of each ``group`` from weekly counts of positive (``_pos``) and all (``_n``) rows per product."""
+    cands = _mover_candidates(weekly, list(group))
     order = [F.abs(F.col("delta")).desc(), F.col("product_name").asc()]
-    top = cands.orderBy(*order).limit(top_n)
-    return (top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
-               .select("rank", "product_name", "latest_pos_pct", "prev_pos_pct", "delta")
-               .orderBy("rank"))
+    if not group:
+        cands = cands.orderBy(*order).limit(top_n)
+    place = F.row_number().over(Window.partitionBy(*group).orderBy(*order)).cast("int")
+    return (cands.withColumn("rank", place).filter(F.col("rank") <= top_n)
+                 .select(*group, "rank", "product_name", "latest_pos_pct", "prev_pos_pct", "delta"))
 
 
 def category_sentiment_movers(df: DataFrame, top_n: int = 5) -> DataFrame:
     """``sentiment_movers`` for every non-null category, each from its own rows only."""
-    cands = _mover_candidates(df.filter(F.col("category").isNotNull()), ["category"])
-    w = Window.partitionBy("category").orderBy(F.abs(F.col("delta")).desc(), F.col("product_name").asc())
-    return (cands.withColumn("rank", F.row_number().over(w).cast("int"))
-                 .filter(F.col("rank") <= top_n)
-                 .select("category", "rank", "product_name", "latest_pos_pct", "prev_pos_pct", "delta"))
+    weekly = _weekly_counts(df.filter(F.col("category").isNotNull()), ["category", "product_name"])
+    return movers_of_weeks(weekly, ["category"], top_n)
 
 
-def mover_insights(movers: DataFrame) -> DataFrame:
-    """Top gainer and loser among the movers and one sentence about them.
+def mover_insights(movers: DataFrame, group: Sequence[str] = ()) -> DataFrame:
+    """Top gainer and loser among the movers (of each ``group``) and one sentence about them.
 
     No movers gives no row.
     """
-    agg = movers.agg(
+    agg = movers.groupBy(*group).agg(
         F.max_by(F.struct("product_name", "delta"), F.struct(F.col("delta"), -F.col("rank"))).alias("g"),
         F.min_by(F.struct("product_name", "delta"), F.struct(F.col("delta"), F.col("rank"))).alias("l"),
         F.count(F.lit(1)).alias("_n"))
@@ -112,7 +116,7 @@ def mover_insights(movers: DataFrame) -> DataFrame:
                        "to identify concerns.")),
     ).otherwise(F.lit("All tracked products show stable or improving sentiment this period."))
     return (agg.filter(F.col("_n") > 0)
-               .select(F.col("g.product_name").alias("gainer"), gd.alias("gainer_delta"),
+               .select(*group, F.col("g.product_name").alias("gainer"), gd.alias("gainer_delta"),
                        F.when(ld < 0, F.col("l.product_name")).alias("loser"),
                        F.when(ld < 0, ld).alias("loser_delta"),
                        F.concat(gain, loss).alias("insight")))

@@ -27,7 +27,9 @@ from revscope.operators.retrieval import (
     usable_questions,
     with_lowest_ids,
 )
+from revscope.operators.reports import most_reviewed, report_tables, review_facts
 from revscope.operators.sentiment import tag_sentiment
+from revscope.plans.views import stack, write_tables
 from revscope.sources.store import parse_dates
 from revscope.sources.tables import input_fingerprint, materialize, write_table
 
@@ -180,3 +182,34 @@ def answer_upload_questions(questions: DataFrame, active: DataFrame, index: Data
     asked = hits.select("query_id", UPLOAD_KEY).distinct()
     found = answers(asked, cited.withColumnRenamed(LINE_KEY, "review_id"))
     return asked.join(found, "query_id").select("query_id", UPLOAD_KEY, *found.columns[1:])
+
+
+# Report tables, the section each fills and the column that names its items.
+REPORT_SECTIONS = {"kpis": ("kpi", None), "sentiment_counts": ("sentiment", "sentiment"), "category_overview": ("category", "category"),
+                   "top_products": ("top", "product_name"), "bottom_products": ("bottom", "product_name"), "sentiment_movers": ("mover", "product_name")}
+
+
+def report_uploads(cleaned: DataFrame, out_dir: str) -> DataFrame:
+    """The analysis report of every upload, from cleaned lines with whatever columns there are.
+
+    Lines with a text are labelled first. Returns ``(upload_id, section, item, metric,
+    value)``; figures that need a missing column have no row. Also writes, below ``out_dir``,
+    the report's tables, the insight sentences (``mover_insights``) and the price
+    points of each upload's most-reviewed products (``price_points``).
+    """
+    lines = parse_dates(tag_sentiment(cleaned) if "review_text" in cleaned.columns else cleaned)
+    facts = materialize(review_facts(lines, [UPLOAD_KEY], text_present=True), "upload_facts")
+    tables = report_tables(facts, [UPLOAD_KEY])
+    if all(c in lines.columns for c in ("product_name", "price", "review_date")):
+        tables["price_points"] = (lines.join(most_reviewed(facts, [UPLOAD_KEY]), [UPLOAD_KEY, "product_name"], "left_semi")
+                                  .filter("review_date IS NOT NULL AND price IS NOT NULL")
+                                  .select(UPLOAD_KEY, LINE_KEY, "product_name", "review_date", "price"))
+    written = write_tables(tables, out_dir)
+    parts = []
+    for name, (section, item) in REPORT_SECTIONS.items():
+        if name in written:
+            metrics = [c for c in written[name].columns if c not in (UPLOAD_KEY, item)]
+            values = F.array(*(F.struct(F.lit(c).alias("metric"), F.col(c).cast("double").alias("value")) for c in metrics))
+            parts.append(written[name].select(UPLOAD_KEY, F.lit(section).alias("section"), (F.col(item) if item else F.lit("")).alias("item"),
+                                              F.inline(values)))
+    return stack(parts)

@@ -7,29 +7,23 @@ written or compared as a single result.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revscope.operators.filters import scope_categories, scope_products
 from revscope.operators.metrics import (
-    bottom_products,
     category_overview,
     compare_products,
     product_leaderboard,
     review_kpis,
-    sentiment_counts_dense,
     sentiment_distribution,
-    top_products,
 )
 from revscope.operators.profiles import column_profiles_long, default_profile_columns
-from revscope.operators.trends import (
-    mover_insights,
-    price_trend,
-    sentiment_movers,
-    sentiment_trend,
-    top_product_price_series,
-)
-from revscope.sources.tables import write_table
+from revscope.operators.reports import LISTED_PRODUCTS, most_reviewed, report_tables, review_facts
+from revscope.operators.trends import price_trend, sentiment_trend, top_product_price_series
+from revscope.sources.tables import materialize, write_table
 
 def as_long(section: str, df: DataFrame, key_columns: list[str]) -> DataFrame:
     """One row per (row, non-key column): the value rendered as a string."""
@@ -90,57 +84,29 @@ def dashboard_view(reviews: DataFrame, categories=None, text_present: bool = Fal
     return stack([as_long(name, df, SECTION_KEYS[name]) for name, df in tables.items()])
 
 
-def report_tables(reviews: DataFrame, categories=None) -> dict[str, DataFrame]:
-    """The analysis report's contents for a category scope, as named tables."""
-    scoped = scope_categories(reviews, categories)
-    movers = sentiment_movers(scoped)
-    return {
-        "kpis": review_kpis(scoped),
-        "sentiment_counts": sentiment_counts_dense(scoped),
-        "category_overview": category_overview(scoped),
-        "price_series": top_product_price_series(scoped),
-        "top_products": top_products(scoped),
-        "bottom_products": bottom_products(scoped),
-        "sentiment_movers": movers,
-        "mover_insights": mover_insights(movers),
-    }
+def write_tables(tables: dict[str, DataFrame], out_dir: str) -> dict[str, DataFrame]:
+    """Write small tables below ``out_dir`` side by side, replacing earlier ones, and read them back."""
+    def write(name: str) -> None:
+        write_table(tables[name].coalesce(1), f"{out_dir}/{name}")
+
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(write, tables))
+    return {name: df.sparkSession.read.parquet(f"{out_dir}/{name}") for name, df in tables.items()}
 
 
 def write_report(reviews: DataFrame, out_dir: str, categories=None, text_present: bool = False) -> DataFrame:
-    """Write each report table below ``out_dir`` and return them stacked, read back.
-
-    The leaderboard and the movers are written first; the top and bottom
-    products, the most-reviewed products behind the price series and the
-    insight are then cut from those written tables instead of aggregating the
-    reviews again. The input is not cached, since a whole-store scope can be
-    far larger than executor memory. Each written table replaces the
-    previous report's.
+    """Write each table of the analysis report below ``out_dir`` and return them stacked, read back.
+
+    The reviews are read twice: once for the facts from which all small tables
+    follow, and once for the price points of the most-reviewed products. Tables that
+    need a column which the reviews lack are left out.
     """
-    spark = reviews.sparkSession
     scoped = scope_categories(reviews, categories)
-
-    def write(name: str, df: DataFrame, small: bool = False) -> DataFrame:
-        write_table(df.coalesce(1) if small else df, f"{out_dir}/{name}")
-        return spark.read.parquet(f"{out_dir}/{name}")
-
-    board = write("product_leaderboard", product_leaderboard(scoped, text_present))
-    movers = write("sentiment_movers", sentiment_movers(scoped), small=True)
-    cols = ["rank", "product_name", "avg_rating", "positive_pct", "review_count"]
-    total = board.select(F.count(F.lit(1))).scalar()
-    most = (board.orderBy(F.desc("review_count"), F.asc("product_name")).limit(5)
-                 .select("product_name"))
-    tables = {
-        "kpis": write("kpis", review_kpis(scoped), small=True),
-        "sentiment_counts": write("sentiment_counts", sentiment_counts_dense(scoped), small=True),
-        "category_overview": write("category_overview", category_overview(scoped, text_present)),
-        "price_series": write("price_series", top_product_price_series(scoped, 5, most)),
-        "top_products": write("top_products", board.filter(F.col("rank") <= 5).select(*cols), small=True),
-        "bottom_products": write("bottom_products", board.filter(F.col("rank") > total - 5).select(*cols),
-                                 small=True),
-        "sentiment_movers": movers,
-        "mover_insights": write("mover_insights", mover_insights(movers), small=True),
-    }
-    return stack([as_long(name, df, SECTION_KEYS[name]) for name, df in tables.items()])
+    facts = materialize(review_facts(scoped, text_present=text_present), "review_facts")
+    tables = report_tables(facts)
+    if all(c in scoped.columns for c in ("review_id", "product_name", "review_date", "price")):
+        tables["price_series"] = top_product_price_series(scoped, LISTED_PRODUCTS, most_reviewed(facts))
+    return stack([as_long(name, df, SECTION_KEYS[name]) for name, df in write_tables(tables, out_dir).items()])
 
 
 def compare_columns(reviews: DataFrame, products: list[str], columns: list[str] | None = None) -> DataFrame:
