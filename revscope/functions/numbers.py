@@ -16,6 +16,8 @@ INT38 = "decimal(38,0)"
 # shortest decimal form, which keeps prices like 19.99 exact. 18 places hold
 # every digit of a double of 0.01 or more.
 VALUE_SCALE = 18
+# Up to here there is room for products with small numbers.
+MOST_UNITS = 1e15
 
 
 def _int(c: Column) -> Column:
@@ -41,6 +43,11 @@ def round_ratio(num: Column, den: Column, decimals: int) -> Column:
     return F.when(d > 0, value + F.lit(0.0))
 
 
+def whole_units(c: Column) -> Column:
+    """A double as a whole number of ``10 ** -VALUE_SCALE``; null beyond ``MOST_UNITS``."""
+    return F.when(F.abs(c) <= MOST_UNITS, _int(c.cast(f"decimal(38,{VALUE_SCALE})") * F.lit(10 ** VALUE_SCALE)))
+
+
 def exact_sum(c: Column, scale: int = VALUE_SCALE) -> Column:
     """Aggregate: exact integer sum of ``c`` scaled by ``10 ** scale``."""
     return F.sum(_int(c.cast(f"decimal(38,{scale})") * F.lit(10 ** scale)))

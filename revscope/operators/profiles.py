@@ -14,15 +14,18 @@ anything else          any          yes / no   group counts / counts
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
 from revscope.functions.dates import week_start
+from revscope.functions.numbers import VALUE_SCALE, whole_units
 from revscope.operators.ranking import running_total
 from revscope.operators.trends import numeric_series
+from revscope.sources.tables import materialize
 
-EXACT = "decimal(38,8)"
+# Text values longer than this are counted by their start and a digest.
+SHORT_VALUE = 32
 
 
 def group_mean(df: DataFrame, column: str, group: str, alias: str | None = None) -> DataFrame:
@@ -34,20 +37,20 @@ def group_mean(df: DataFrame, column: str, group: str, alias: str | None = None)
 def numeric_histogram(df: DataFrame, column: str, bins: int = 20) -> DataFrame:
     """Counts of non-null ``column`` in ``bins`` equal-width bins from its min to its max.
 
-    Bin edges are computed in exact decimal arithmetic; the maximum falls in
-    the last bin. All bins are returned, empty ones with count 0. A constant
+    Values and bin edges compare exactly, unless they exceed ``numbers.MOST_UNITS``; the
+    maximum falls in the last bin. All bins are returned, empty ones with count 0. A constant
     column gives one bin; no values give no rows.
     """
     vals = df.select(F.col(column).cast("double").alias("v")).filter(F.col("v").isNotNull() & ~F.isnan("v"))
     bounds = vals.select(F.struct(F.min("v").alias("lo"), F.max("v").alias("hi"),
                                   F.count(F.lit(1)).alias("n"))).scalar()
-    lo, hi = bounds.getField("lo").cast(EXACT), bounds.getField("hi").cast(EXACT)
-    span = hi - lo
-    # The quotient is only an estimate, as division rounds; the bin's own edges settle it.
-    reach = (F.col("v").cast(EXACT) - lo) * F.lit(bins)
-    guess = F.floor(reach / span)
-    raw_bin = guess - (guess * span > reach).cast("int") + ((guess + 1) * span <= reach).cast("int")
-    b = F.when(span == 0, F.lit(0)).otherwise(F.least(F.greatest(raw_bin, F.lit(0)), F.lit(bins - 1)))
+    lo, hi = bounds.getField("lo"), bounds.getField("hi")
+    # Whole numbers of 10**-18 hold every digit of a price; a bin edge is then a whole number over ``bins``.
+    low, span = whole_units(lo), whole_units(hi) - whole_units(lo)
+    reach = (whole_units(F.col("v")) - low) * F.lit(bins)
+    exact = ((reach - F.pmod(reach, span)) / span).cast("int")
+    rough = F.floor((F.col("v") - lo) / (hi - lo) * bins).cast("int")
+    b = F.when(lo == hi, F.lit(0)).otherwise(F.least(F.greatest(F.coalesce(exact, rough), F.lit(0)), F.lit(bins - 1)))
     counts = vals.groupBy(b.cast("int").alias("bin")).agg(F.count(F.lit(1)).alias("count"))
     # One row per bin from the single bounds row: at most ``bins`` rows.
     grid = (vals.sparkSession.range(1)
@@ -55,11 +58,13 @@ def numeric_histogram(df: DataFrame, column: str, bins: int = 20) -> DataFrame:
             .filter(F.col("b.n") > 0)
             .select(F.explode(F.when(F.col("b.lo") == F.col("b.hi"), F.array(F.lit(0)))
                               .otherwise(F.sequence(F.lit(0), F.lit(bins - 1)))).alias("bin")))
-    width = span / F.lit(bins)
+
+    def edge(number: Column) -> Column:
+        exactly = (low * F.lit(bins) + number * span).cast("double") / (bins * 10.0 ** VALUE_SCALE)
+        return F.when(number == 0, lo).when(lo == hi, lo).otherwise(F.coalesce(exactly, lo + number * (hi - lo) / bins))
+
     return (grid.join(counts, "bin", "left")
-                .select(F.col("bin").cast("int"),
-                        (lo + F.col("bin") * width).cast("double").alias("lower"),
-                        (lo + (F.col("bin") + 1) * width).cast("double").alias("upper"),
+                .select(F.col("bin").cast("int"), edge(F.col("bin")).alias("lower"), edge(F.col("bin") + 1).alias("upper"),
                         F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"))
                 .orderBy("bin"))
 
@@ -109,6 +114,33 @@ def quartiles(df: DataFrame, columns: list[str]) -> DataFrame:
     return placed.groupBy("column").agg(*picks)
 
 
+def most_common_values(df: DataFrame, columns: list[str]) -> DataFrame:
+    """``(column, count, unique, top, freq)`` of text columns; ties for the top go to the smallest value.
+
+    Long values are counted under their first characters and a digest, so whole
+    texts are not shuffled. Only where such a value may be the most common one is the
+    column read again, and just the rows that begin like it.
+    """
+    def key(value: Column) -> Column:
+        return F.when(F.length(value) <= SHORT_VALUE, value).otherwise(F.concat(F.substring(value, 1, SHORT_VALUE), F.sha2(value, 256)))
+
+    pairs = F.array(*(F.struct(F.lit(c).alias("column"), key(F.col(c).cast("string")).alias("key")) for c in columns))
+    counts = materialize(df.select(F.inline(pairs)).filter(F.col("key").isNotNull()).groupBy("column", "key").agg(F.count(F.lit(1)).alias("n")),
+                         "value_counts")
+    start = F.substring("key", 1, SHORT_VALUE)
+    # One row per column. At equal counts and starts, a short value comes before the longer ones.
+    best = counts.groupBy("column").agg(F.sum("n"), F.count(F.lit(1)), F.min(F.struct(-F.col("n"), start, F.length("key") > SHORT_VALUE))).collect()
+    rows = []
+    for column, count, unique, (freq, top, is_long) in best:
+        if is_long:
+            tied = counts.filter((F.col("column") == column) & (F.col("n") == -freq) & F.col("key").startswith(top)).select("key")
+            value = F.col(column).cast("string")
+            top = (df.select(value.alias("value")).filter(F.col("value").startswith(top)).withColumn("key", key(F.col("value")))
+                   .join(tied, "key", "left_semi").agg(F.min("value")).first()[0])
+        rows.append((column, count, unique, top, -freq))
+    return df.sparkSession.createDataFrame(rows, "column string, count bigint, unique bigint, top string, freq bigint")
+
+
 def describe_reviews(df: DataFrame, exclude: tuple[str, ...] = ("review_id",)) -> DataFrame:
     """One profile row per column.
 
@@ -134,16 +166,8 @@ def describe_reviews(df: DataFrame, exclude: tuple[str, ...] = ("review_id",)) -
             F.lit(None).cast("string").alias("top"), F.lit(None).cast("bigint").alias("freq"),
             "mean", "std", "min", "p25", "p50", "p75", "max"))
     if text:
-        long = df.select(F.explode(F.array(*[
-            F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value")) for c in text
-        ])).alias("kv")).select("kv.column", "kv.value").filter(F.col("value").isNotNull())
-        counts = long.groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"))
-        # Partial aggregation keeps each column's shuffle to a few rows per task.
-        per_column = counts.groupBy("column").agg(
-            F.sum("n").alias("count"), F.count(F.lit(1)).alias("unique"),
-            F.min_by(F.struct("value", "n"), F.struct(-F.col("n"), F.col("value"))).alias("t"))
-        parts.append(per_column.select(
-            "column", "count", "unique", F.col("t.value").alias("top"), F.col("t.n").alias("freq"),
+        parts.append(most_common_values(df, text).select(
+            "column", "count", "unique", "top", "freq",
             *[F.lit(None).cast("double").alias(c) for c in ("mean", "std", "min", "p25", "p50", "p75", "max")]))
     if not parts:
         return spark.createDataFrame([], DESCRIBE_SCHEMA)
