@@ -42,6 +42,24 @@ def parse_review_date(c: Column) -> Column:
     return F.when(ok & (seconds < 60), ts)
 
 
+# How files write dates besides ISO, and the same date in ISO order.
+WITH_SLASHES = r"^(\d{2})/(\d{2})/(\d{4})"
+OTHER_FORMATS = {r"^(\d{4})/(\d{2})/(\d{2})": "$1-$2-$3", r"^(\d{2})\.(\d{2})\.(\d{4})": "$3-$2-$1"}
+
+
+def parse_any_date(c: Column, day_first: Column) -> Column:
+    """Text to ``timestamp_ntz`` from any of the formats that files use.
+
+    Besides what ``parse_review_date`` accepts, the date may be written
+    ``yyyy/MM/dd``, ``dd.MM.yyyy`` or, as ``day_first`` says, ``dd/MM/yyyy`` or ``MM/dd/yyyy``.
+    """
+    iso = strip_ws(c)
+    for pattern, order in OTHER_FORMATS.items():
+        iso = F.regexp_replace(iso, pattern, order)
+    iso = F.when(day_first, F.regexp_replace(iso, WITH_SLASHES, "$3-$2-$1")).otherwise(F.regexp_replace(iso, WITH_SLASHES, "$3-$1-$2"))
+    return parse_review_date(iso)
+
+
 def week_start(ts: Column) -> Column:
     """The Monday on or before a date or date-time, as a date."""
     return F.trunc(F.to_date(ts), "week")

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from revscope.functions.dates import WITH_SLASHES, parse_any_date
 from revscope.functions.text import strip_ws
 
 # The columns a review table is expected to have, in report order.
@@ -96,3 +97,26 @@ def ingest_audit(raw: DataFrame, clean: DataFrame) -> DataFrame:
         F.array(*[F.lit(c) for c in missing]).cast("array<string>").alias("missing_columns"),
         raw.select(F.count(F.lit(1))).scalar().alias("raw_rows"),
         clean.select(F.count(F.lit(1))).scalar().alias("clean_rows"))
+
+
+def recognise_dates(df: DataFrame, within: str | None = None, column: str = "review_date") -> DataFrame:
+    """Parse ``column`` in whichever format its file uses; the text stays as ``raw_date``.
+
+    ``within`` names the column that tells files apart; without it the table is one
+    file. Whether dates with slashes put the day first is settled by a vote of the
+    file's lines whose date is real in one order only. ``day_first`` holds the outcome; a tie
+    means month first. Counting is done before files are joined with their votes, so a
+    large file spreads over many tasks.
+    """
+    text = F.col(column)
+    as_day, as_month = (parse_any_date(text, F.lit(first)).isNotNull() for first in (True, False))
+    vote = F.count_if(as_day & ~as_month) > F.count_if(as_month & ~as_day)
+    slashed = df.filter(strip_ws(text).rlike(WITH_SLASHES))
+    if within:
+        # Files whose lines are all unambiguous need no row here.
+        votes = slashed.groupBy(F.col(within).alias("_file")).agg(vote.alias("_vote")).filter("_vote")
+        voted = df.join(votes, F.col(within).eqNullSafe(F.col("_file")), "left").drop("_file")
+    else:
+        voted = df.withColumn("_vote", slashed.select(vote).scalar())
+    return (voted.withColumn("day_first", F.coalesce("_vote", F.lit(False))).withColumn("raw_date", text)
+            .withColumn(column, parse_any_date(text, F.col("day_first"))).drop("_vote"))

@@ -177,10 +177,15 @@ def fit_index(docs: DataFrame, stop_words: DataFrame | None, id_column: str = "r
     # written to the shared folder so neither is computed twice and a lost
     # executor does not send the job back to the raw text.
     counts = materialize(term_counts(docs, stop_words, id_column, text_column), "term_counts")
-    n_docs = docs.select(F.count(F.lit(1))).scalar()
+    return index_of_counts(counts, docs.select(id_column), max_terms)
+
+
+def index_of_counts(counts: DataFrame, doc_ids: DataFrame, max_terms: int = MAX_TERMS) -> SearchIndex:
+    """The index that follows from written term counts; ``doc_ids`` also holds rows without terms."""
+    (id_column,) = doc_ids.columns
+    n_docs = doc_ids.select(F.count(F.lit(1))).scalar()
     vocab = materialize(tfidf_vocabulary(counts, n_docs, max_terms), "vocabulary")
-    postings = build_search_index(counts, vocab, id_column)
-    return SearchIndex(vocab, postings, docs.select(id_column), id_column)
+    return SearchIndex(vocab, build_search_index(counts, vocab, id_column), doc_ids, id_column)
 
 
 def fit_review_index(reviews: DataFrame, stop_words: DataFrame | None, max_terms: int = MAX_TERMS) -> SearchIndex:

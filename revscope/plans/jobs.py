@@ -28,7 +28,7 @@ from revscope.operators import approx, cleaning, competition, filters, metrics,
 from revscope.plans import pipeline, uploads, views
 from revscope.session import job_dir
 from revscope.sources import index_store
-from revscope.sources.store import parse_dates, save_review_store
+from revscope.sources.store import parse_dates, read_reviews, save_review_store
 from revscope.sources.tables import input_fingerprint, materialize, read_table, write_table
 from revscope.streaming.questions import start_answering, streamed_answers
 
@@ -95,7 +95,7 @@ def save_review_store_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Save the loaded store as the active dataset and read it back."""
     target = job_dir(spark, "active_store", tables_dir)
     save_review_store(store(spark, tables_dir), target)
-    return spark.read.parquet(target)
+    return read_reviews(spark, target)
 
 
 def clean_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -190,6 +190,23 @@ def merge_feed_into_store(spark: SparkSession, tables_dir: str) -> DataFrame:
                                           stop_words(spark, tables_dir), out).select(*TAGGED_COLUMNS)
 
 
+def update_stored_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bring stored reviews up to date with what the feed delivers again under the same id."""
+    reviews, stops = tagged(spark, tables_dir), stop_words(spark, tables_dir)
+    out = job_dir(spark, "updated_store", tables_dir, input_fingerprint(reviews), input_fingerprint(stops))
+    return pipeline.update_store(reviews, feed(spark, tables_dir), stops, out).select(*TAGGED_COLUMNS, "updated")
+
+
+def channel_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each product is priced, rated and liked in each channel of the feed."""
+    return competition.channel_comparison(sentiment.tag_sentiment(cleaning.clean_reviews(feed(spark, tables_dir))))
+
+
+def similar_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each product, the products of its type whose reviews say the most similar things."""
+    return competition.similar_products(store(spark, tables_dir), stop_words(spark, tables_dir))
+
+
 def feed_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many raw feed rows each cleaning rule drops or repairs."""
     from revscope.operators.quality import feed_quality_report as report

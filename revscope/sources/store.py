@@ -1,4 +1,4 @@
-"""The stored review set: load with parsed dates, save by overwrite."""
+"""The stored review set: load with parsed dates, save as a new version."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revscope.functions.dates import parse_review_date
-from revscope.sources.tables import write_table
+from revscope.sources.tables import exists, read_version, save_version
 
 
 def parse_dates(df: DataFrame, column: str = "review_date") -> DataFrame:
@@ -23,7 +23,12 @@ def parse_dates(df: DataFrame, column: str = "review_date") -> DataFrame:
 
 
 def read_reviews(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Read a review set; CSV files have a header line and may hold quoted multi-line text."""
+    """Read a review set; CSV files have a header line and may hold quoted multi-line text.
+
+    Of a set saved with ``save_review_store`` the current version is read.
+    """
+    if fmt == "parquet" and exists(spark, f"{path}/saves"):
+        return read_version(spark, path)
     reader = spark.read.format(fmt)
     if fmt == "csv":
         reader = reader.options(header=True, inferSchema=True, multiLine=True, escape='"')
@@ -36,11 +41,12 @@ def load_review_store(spark: SparkSession, path: str, fmt: str = "parquet") -> D
 
 
 def save_review_store(df: DataFrame, path: str) -> None:
-    """Make ``df`` the stored review set at ``path``, replacing what was there.
+    """Make ``df`` the stored review set at ``path``.
 
-    Text dates are parsed first, so a stored set always holds date-times.
+    Readers see the set stored before until the new one is complete, also when
+    saving fails. Text dates are parsed first, so a stored set always holds date-times.
     """
-    write_table(parse_dates(df), path)
+    save_version(parse_dates(df), path)
 
 
 def activate_sample(spark: SparkSession, sample_path: str, active_path: str, fmt: str = "parquet") -> DataFrame:

@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
+from functools import reduce
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -27,6 +32,44 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     writer.parquet(path)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table was written at ``path``; any failure other than its absence propagates."""
+    try:
+        spark.read.schema("any string").parquet(path)  # a schema, as a table without rows tells none
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+    return True
+
+
+def save_version(df: DataFrame, path: str) -> None:
+    """Save ``df`` as the newest version of the table at ``path``; earlier versions stay readable.
+
+    Rows are written to a folder of their own. Only once they all are there does one
+    more row in ``<path>/saves`` make it the current version, so a save that fails
+    midway changes nothing for readers, and a table can be saved from its own rows.
+    """
+    spark, folder = df.sparkSession, uuid.uuid4().hex
+    saves = f"{path}/saves"
+    number = 1 + (spark.read.parquet(saves).agg(F.max("number")).first()[0] if exists(spark, saves) else 0)
+    df.write.parquet(f"{path}/{folder}")
+    spark.createDataFrame([(number, folder)], "number long, folder string").coalesce(1).write.mode("append").parquet(saves)
+
+
+def read_version(spark: SparkSession, path: str) -> DataFrame:
+    """The current version of a table saved with ``save_version``."""
+    folder = spark.read.parquet(f"{path}/saves").agg(F.max_by("folder", F.struct("number", "folder"))).first()[0]
+    return spark.read.parquet(f"{path}/{folder}")
+
+
+def read_all_versions(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of every version of a table saved with ``save_version``, with its ``version`` number."""
+    saves = spark.read.parquet(f"{path}/saves").orderBy("number", "folder").collect()
+    parts = [spark.read.parquet(f"{path}/{s.folder}").withColumn("version", F.lit(s.number)) for s in saves]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def input_fingerprint(df: DataFrame) -> str:
     """Identify the files a DataFrame reads: paths, sizes and modification times.
 
@@ -74,8 +117,6 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     ``<spark.checkpoint.dir>/revscope/materialized``, which is deleted when the
     application ends.
     """
-    import uuid
-
     from revscope.session import checkpoint_root
 
     spark = df.sparkSession

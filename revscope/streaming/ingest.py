@@ -30,7 +30,6 @@ buckets of the history, and of those only a SHA-256 digest of the exact key
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -38,6 +37,7 @@ from pyspark.sql.streaming import StreamingQuery
 from revscope.functions.dates import parse_review_date, week_start
 from revscope.operators.cleaning import drop_incomplete, normalize_columns, strip_fields
 from revscope.operators.sentiment import tag_sentiment
+from revscope.sources.tables import exists
 
 BATCH = "_batch"
 BUCKET = "_bucket"
@@ -68,17 +68,6 @@ def _arrival() -> Column:
                     F.col("review_id").isNull().alias("c"), F.col("review_id").alias("d"))
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a table was written at ``path``; any failure other than its absence propagates."""
-    try:
-        spark.read.schema("any string").parquet(path)  # a schema, as a table without rows tells none
-    except AnalysisException as err:
-        if err.getCondition() == "PATH_NOT_FOUND":
-            return False
-        raise
-    return True
-
-
 def _written(spark: SparkSession, path: str) -> DataFrame:
     """All rows written to ``path``; its column types are stored beside it, so no row is needed to tell them."""
     return spark.read.schema(spark.read.parquet(f"{path}_columns").schema).parquet(path)

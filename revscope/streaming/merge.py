@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from revscope.sources.tables import write_table
-from revscope.streaming.ingest import BUCKET, KEY, exists, ingested_reviews, start_ingest, with_key
+from revscope.sources.tables import exists, write_table
+from revscope.streaming.ingest import BUCKET, KEY, ingested_reviews, start_ingest, with_key
 
 STORED = "_stored"
 
