@@ -26,6 +26,16 @@ def normalize_columns(df: DataFrame) -> DataFrame:
     return df.toDF(*[c.strip().lower() for c in df.columns])
 
 
+# Other names under which files carry a standard column.
+HEADER_NAMES = {"product": "product_name", "comment": "review_text"}
+
+
+def standard_columns(df: DataFrame) -> DataFrame:
+    """Normalised column names, with ``HEADER_NAMES`` renamed where the standard column is absent."""
+    out = normalize_columns(df)
+    return out.withColumnsRenamed({name: standard for name, standard in HEADER_NAMES.items() if standard not in out.columns})
+
+
 def missing_columns(df: DataFrame) -> list[str]:
     """Expected columns that match no header once headers are normalised.
 
