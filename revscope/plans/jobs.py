@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from revscope.operators import answers as ans
-from revscope.operators import approx, cleaning, competition, filters, metrics, profiles, quality, retrieval, sentiment, sentiment_model, trends
+from revscope.operators import approx, cleaning, competition, filters, metrics, profiles, quality, retrieval, sentiment, sentiment_model, themes, trends
 from revscope.plans import pipeline, uploads, views
 from revscope.session import job_dir
 from revscope.sources import index_store
@@ -202,6 +202,15 @@ def channel_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     return competition.channel_comparison(sentiment.tag_sentiment(cleaning.clean_reviews(feed(spark, tables_dir))))
 
 
+def review_themes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sort the stored reviews into themes; also writes their centres, heaviest terms and sizes."""
+    reviews = tagged(spark, tables_dir)
+    found = themes.find_themes(reviews, stop_words(spark, tables_dir))
+    out = job_dir(spark, "review_themes", tables_dir)
+    views.write_tables({"centres": found.centres, "terms": found.heaviest_terms(), "sizes": found.sizes(reviews)}, out)
+    return found.members
+
+
 def similar_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each product, the products of its type whose reviews say the most similar things."""
     return competition.similar_products(store(spark, tables_dir), stop_words(spark, tables_dir))
