@@ -14,6 +14,8 @@ anything else          any          yes / no   group counts / counts
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
@@ -153,6 +155,10 @@ def describe_reviews(df: DataFrame, exclude: tuple[str, ...] = ("review_id",)) -
     numeric = [c for c in cols if _is_numeric(df, c)]
     text = [c for c in cols if c not in numeric]
     parts = []
+    # Quartiles and common values each write a table of counts; the two do not wait for each other.
+    with ThreadPoolExecutor() as pool:
+        spread = pool.submit(quartiles, df, numeric) if numeric else None
+        common = pool.submit(most_common_values, df, text) if text else None
     if numeric:
         aggs = []
         for c in numeric:
@@ -161,12 +167,12 @@ def describe_reviews(df: DataFrame, exclude: tuple[str, ...] = ("review_id",)) -
                 F.lit(c).alias("column"), F.count(v).alias("count"), F.avg(v).alias("mean"),
                 F.stddev_samp(v).alias("std"), F.min(v).alias("min"), F.max(v).alias("max")))
         wide = df.agg(F.array(*aggs).alias("a")).select(F.explode("a").alias("s")).select("s.*")
-        parts.append(wide.join(F.broadcast(quartiles(df, numeric)), "column", "left").select(
+        parts.append(wide.join(F.broadcast(spread.result()), "column", "left").select(
             "column", "count", F.lit(None).cast("bigint").alias("unique"),
             F.lit(None).cast("string").alias("top"), F.lit(None).cast("bigint").alias("freq"),
             "mean", "std", "min", "p25", "p50", "p75", "max"))
     if text:
-        parts.append(most_common_values(df, text).select(
+        parts.append(common.result().select(
             "column", "count", "unique", "top", "freq",
             *[F.lit(None).cast("double").alias(c) for c in ("mean", "std", "min", "p25", "p50", "p75", "max")]))
     if not parts:
