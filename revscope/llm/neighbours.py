@@ -25,7 +25,6 @@ SAMPLE_ROWS = 6000
 PARTS = 24
 GRAPH_LINKS = 10
 CELL_ROWS = 20_000
-QUERY_ROWS = 2000
 WANTED_RECALL = 0.97
 _MASSES = (0.5, 0.7, 0.8, 0.9, 0.95, 0.98, 0.99, 0.995, 0.999, 1.0)
 
@@ -175,17 +174,36 @@ def nearest_neighbours(embeddings: DataFrame, queries: DataFrame, count: int = 5
                 query, part = np.nonzero(router.visits(_unit(pdf["vector"])))
                 yield pdf.iloc[query].rename(columns={"vec_id": "query_id"}).assign(part=part)
 
+    def search(batches):
+        at, held = None, []
+        for batch in batches:
+            for (part, cell, asks), some in batch.groupby(["part", "cell", "asks"]):
+                if (part, cell) != at:
+                    at, held = (part, cell), []
+                if not asks:
+                    held.append(some)
+                elif held:
+                    held = [pd.concat(held)] if len(held) > 1 else held
+                    yield _nearest(some.rename(columns={"vec_id": "query_id"}), held[0], count)
+
     placed = checkpointed(rows.mapInPandas(place, "vec_id long, vector array<double>, part long"))
     sizes = {r["part"]: r["count"] for r in placed.groupBy("part").count().collect()}
-    cells = F.array(*(F.lit(-(-sizes.get(p, 1) // CELL_ROWS)).cast("long") for p in range(router.weights.shape[1])))[F.col("part").cast("int")]
-    routed = usable(queries).mapInPandas(route, "query_id long, vector array<double>, part long")
-    blocks = max(1, -(-queries.count() // QUERY_ROWS))
-    block = F.pmod(F.xxhash64("query_id"), F.lit(blocks))
-    asked = routed.withColumn("cell", F.explode(F.sequence(F.lit(0).cast("long"), cells - 1))).withColumn("block", block)
-    held = (placed.withColumn("cell", F.pmod(F.xxhash64("vec_id"), cells))
-            .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long")))))
-    keys = ["part", "cell", "block"]
-    found = asked.groupBy(*keys).cogroup(held.groupBy(*keys)).applyInPandas(
-        lambda q, r: _nearest(q, r, count), "query_id long, vec_id long, score double")
+    parts = router.weights.shape[1]
+    cells = F.array(*(F.lit(-(-sizes.get(p, 1) // CELL_ROWS)).cast("long") for p in range(parts)))[F.col("part").cast("int")]
+    held = placed.select("vec_id", "vector", "part", F.pmod(F.xxhash64("vec_id"), cells).alias("cell"), F.lit(False).alias("asks"))
+
+    def found(routed: DataFrame) -> DataFrame:
+        asked = routed.select("query_id", "vector", "part", F.explode(F.sequence(F.lit(0).cast("long"), cells - 1)), F.lit(True))
+        # A cell's rows come first, then all queries stream past them, however many there are.
+        met = held.union(asked).repartition("part", "cell").sortWithinPartitions("part", "cell", "asks")
+        return met.mapInPandas(search, "query_id long, vec_id long, score double")
+
+    wanted = usable(queries)
+    first = checkpointed(found(wanted.mapInPandas(route, "query_id long, vector array<double>, part long")))
+    filled = first.groupBy("query_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= count).select(F.col("query_id").alias("vec_id"))
+    short = wanted.join(filled, "vec_id", "left_anti")
+    # Queries whose parts hold too few rows visit all parts.
+    again = found(short.select(F.col("vec_id").alias("query_id"), "vector", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))).alias("part")))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count).select("query_id", "rank", "vec_id", "score")
+    return (first.union(again).dropDuplicates(["query_id", "vec_id"]).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count)
+            .select("query_id", "rank", "vec_id", "score"))
