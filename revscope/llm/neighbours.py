@@ -202,8 +202,9 @@ def nearest_neighbours(embeddings: DataFrame, queries: DataFrame, count: int = 5
     first = checkpointed(found(wanted.mapInPandas(route, "query_id long, vector array<double>, part long")))
     filled = first.groupBy("query_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= count).select(F.col("query_id").alias("vec_id"))
     short = wanted.join(filled, "vec_id", "left_anti")
-    # Queries whose parts hold too few rows visit all parts.
-    again = found(short.select(F.col("vec_id").alias("query_id"), "vector", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))).alias("part")))
+    if not short.isEmpty():
+        # Queries whose parts hold too few rows visit all parts.
+        every = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))).alias("part")
+        first = first.union(found(short.select(F.col("vec_id").alias("query_id"), "vector", every))).dropDuplicates(["query_id", "vec_id"])
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (first.union(again).dropDuplicates(["query_id", "vec_id"]).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count)
-            .select("query_id", "rank", "vec_id", "score"))
+    return first.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count).select("query_id", "rank", "vec_id", "score")
