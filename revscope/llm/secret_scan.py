@@ -3,9 +3,10 @@
 Three patterns give labelled credentials. Their character classes form a prefix
 tree per kind; states whose continuations are statistically compatible (a
 Hoeffding test on stop and next-symbol frequencies) are merged, which leaves a
-small probabilistic automaton of each format. Every other long token that mixes
-letters and digits is then scored by its likelihood under the automata, and
-reported as ``format`` when it is as likely as the labelled credentials are.
+small probabilistic automaton of each format. Every other long token is then
+scored by how much likelier it is under an automaton than among the long tokens
+of the whole corpus, which are mostly ordinary words. It is reported as
+``format`` when it scores as high as the labelled credentials do.
 """
 
 from __future__ import annotations
@@ -13,7 +14,9 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -29,13 +32,12 @@ ASSIGN_LENGTH = 12
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{12,}")
-DIGIT = re.compile(r"[0-9]")
-LETTER = re.compile(r"[A-Za-z]")
 CREDENTIALS_PER_KIND = 500
 LEARNED_LENGTH = 200
 SIGNIFICANCE = 0.05
 ACCEPTED_SHARE = 0.99
 UNSEEN = 1e-4
+REMEMBERED_TOKENS = 50_000
 _CLASSES = str.maketrans({chr(c): k for k, r in {"d": "09", "h": "af", "l": "gz", "H": "AF", "L": "GZ"}.items() for c in range(ord(r[0]), ord(r[1]) + 1)})
 
 
@@ -51,19 +53,39 @@ def base_spans(text: str) -> list[tuple[str, int, int]]:
 
 
 def candidates(text: str, spans: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
-    """Long tokens with letters and digits that touch no span found so far."""
+    """Long tokens, but for those that lie within one of ``spans`` and are thus reported already."""
     taken = sorted((s, e) for _, s, e in spans)
-    out, at = [], 0
+    out, at, reach = [], 0, 0
     for m in CANDIDATE.finditer(text):
-        if not (DIGIT.search(m[0]) and LETTER.search(m[0])):
-            continue
-        while at < len(taken) and taken[at][1] <= m.start():
+        while at < len(taken) and taken[at][0] <= m.start():
+            reach = max(reach, taken[at][1])
             at += 1
-        if at == len(taken) or taken[at][0] >= m.end():
+        if reach < m.end():
             out.append(("format", *m.span()))
     return out
 
 
+class OrdinaryTokens:
+    """How likely a token is among all long tokens, from pairs of neighbouring character classes."""
+
+    def __init__(self, pairs: dict[str, int]):
+        totals = Counter()
+        for pair, n in pairs.items():
+            totals[pair[0]] += n
+        self.pairs, self.totals, self.symbols = pairs, totals, len(set(_CLASSES.values())) + len("+/_=- ")
+
+    @staticmethod
+    def count(tokens: list[str]) -> Counter:
+        """Pairs of neighbouring classes; a space stands for the start and the end of a token."""
+        classes = f" {' '.join(tokens)} ".translate(_CLASSES) if tokens else ""
+        return Counter(map("".join, zip(classes, classes[1:], strict=False)))
+
+    def likelihood(self, token: str) -> float:
+        """Mean log-likelihood per symbol, the end included."""
+        return sum(n * math.log((self.pairs.get(p, 0) + 1) / (self.totals[p[0]] + self.symbols))
+                   for p, n in self.count([token]).items()) / (len(token) + 1)
+
+
 class FormatAutomaton:
     """A probabilistic automaton over character classes, merged from a prefix tree."""
 
@@ -141,13 +163,20 @@ class FormatAutomaton:
         return (total + math.log(max(self.stops[state] / max(self._total(state), 1), UNSEEN))) / (len(token) + 1)
 
 
-def learn_formats(examples: dict[str, list[str]]) -> list[tuple[FormatAutomaton, float]]:
-    """An automaton per kind with the likelihood that most of its own examples reach."""
-    learned = []
-    for kind in sorted(examples):
-        automaton = FormatAutomaton(examples[kind])
-        learned.append((automaton, float(np.quantile([automaton.likelihood(e) for e in examples[kind]], 1 - ACCEPTED_SHARE))))
-    return learned
+class Formats:
+    """An automaton per kind of credential, with the score that most of its own examples reach."""
+
+    def __init__(self, examples: dict[str, list[str]], ordinary: OrdinaryTokens):
+        self.ordinary, self.learned = ordinary, []
+        for kind in sorted(examples):
+            automaton = FormatAutomaton(examples[kind])
+            scores = [automaton.likelihood(e) - ordinary.likelihood(e) for e in examples[kind]]
+            self.learned.append((automaton, max(0.0, float(np.quantile(scores, 1 - ACCEPTED_SHARE)))))
+
+    def accept(self, token: str) -> bool:
+        """Whether a token is likelier as a credential than as any long token, by as much as known ones are."""
+        usual = self.ordinary.likelihood(token)
+        return any(automaton.likelihood(token) - usual >= least for automaton, least in self.learned)
 
 
 def _joined(spans: list[tuple[str, int, int]]) -> str:
@@ -160,9 +189,12 @@ def find_secrets(documents: DataFrame, id_column: str = "doc_id", text_column: s
     Returns one row per input row: ``doc_id``, ``n_assign``, ``n_access``,
     ``n_hex``, ``base_sha256`` (digest of the pattern spans), ``spans`` (all spans
     as ``kind:start:end`` in code points, by start) and ``n_format``. A null text
-    counts as empty. Formats are learned from at most ``CREDENTIALS_PER_KIND``
-    distinct credentials per kind, those with the lowest hash; without any, only
-    the patterns report.
+    counts as empty. Every token of 12 or more characters is scored, unless it
+    lies within a pattern match. Formats are learned from at most
+    ``CREDENTIALS_PER_KIND`` distinct credentials per kind, those with the lowest
+    hash among the ones of up to ``LEARNED_LENGTH`` characters; without any, only
+    the patterns report. Repeated rows and rows without an id are scanned like
+    any other. Other input columns are not read.
     """
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
@@ -184,9 +216,20 @@ def find_secrets(documents: DataFrame, id_column: str = "doc_id", text_column: s
         rows = labelled.where(F.col("kinds") == kind).orderBy(F.xxhash64("tokens"), "tokens").limit(CREDENTIALS_PER_KIND).collect()
         if rows:
             examples[kind] = [r.tokens for r in rows]
-    formats = learn_formats(examples)
+
+    def count_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        pairs = Counter()
+        for pdf in batches:
+            for kinds, tokens in zip(pdf["kinds"], pdf["tokens"], strict=True):
+                pairs.update(OrdinaryTokens.count([t for k, t in zip(kinds, tokens, strict=True) if k == "format"]))
+        yield pd.DataFrame(pairs.items(), columns=["pair", "n"]).astype({"pair": str, "n": "int64"})
+
+    # One row for each pair of character classes, however many tokens there are.
+    pairs = found.select("kinds", "tokens").mapInPandas(count_pairs, "pair string, n long").groupBy("pair").agg(F.sum("n")).collect()
+    formats = Formats(examples, OrdinaryTokens(dict(map(tuple, pairs))))
 
     def judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        remembered = lru_cache(REMEMBERED_TOKENS)(formats.accept)
         for pdf in batches:
             rows = []
             for doc_id, *columns in zip(pdf["doc_id"].astype("Int64"), pdf["kinds"], pdf["starts"], pdf["ends"], pdf["tokens"], strict=True):
@@ -194,7 +237,7 @@ def find_secrets(documents: DataFrame, id_column: str = "doc_id", text_column: s
                 for kind, start, end, token in zip(*columns, strict=True):
                     if kind != "format":
                         base.append((kind, start, end))
-                    elif any(a.likelihood(token) >= least for a, least in formats):
+                    elif (remembered if len(token) <= LEARNED_LENGTH else formats.accept)(token):
                         more.append((kind, start, end))
                 kinds = [k for k, _, _ in base]
                 rows.append((doc_id, *(kinds.count(k) for k in KINDS[:3]), hashlib.sha256(_joined(base).encode()).hexdigest(), _joined(base + more), len(more)))
