@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revscope.llm.words import checkpointed, encoded
+from revscope.llm.words import checkpointed, columns_ddl, encoded
 
 HEAD_BYTES = 16
 
@@ -31,8 +31,8 @@ def _normalised(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), batch.column(1), pa.array([len(t or "") for t in texts], pa.int64()),
              pa.array([c[:HEAD_BYTES] for c in contents], pa.binary()),
-             pa.array([xxhash.xxh64_intdigest(c) - (1 << 63) for c in contents], pa.int64()), pa.array(contents, pa.binary())],
-            names=["row", "doc_id", "n_chars", "head", "mark", "content"])
+             pa.array([xxhash.xxh64_intdigest(c) - (1 << 63) for c in contents], pa.int64()), pa.array(contents, pa.binary()), *batch.columns[3:]],
+            names=["row", "doc_id", "n_chars", "head", "mark", "content", *batch.schema.names[3:]])
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -43,27 +43,29 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if content != previous:
                 previous, digest = content, hashlib.sha256(content).hexdigest()
             digests.append(digest)
-        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), batch.column(2), pa.array(digests, pa.string())],
-                                         names=["row", "doc_id", "n_chars", "text_sha256"])
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), batch.column(2), pa.array(digests, pa.string()), *batch.columns[4:]],
+                                         names=["row", "doc_id", "n_chars", "text_sha256", *batch.schema.names[4:]])
 
 
-def exact_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def exact_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", keep: tuple[str, ...] = ()) -> DataFrame:
     """Which row of each group of equal texts stays.
 
     Texts are equal when they are identical without ASCII white space; a null
     text counts as empty. The row with the most characters stays, then the one
     with the smallest id (null ids last); of rows equal in both, one stays.
     Returns one row per input row: ``doc_id``, ``keep_id``, ``group_size``,
-    ``kept``, ``text_sha256``. Other input columns are not read.
+    ``kept``, ``text_sha256`` and the input columns that ``keep`` names. Other input
+    columns are not read.
     """
     rows = documents.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).cast("long").alias("doc_id"),
-                            F.col(text_column).cast("string").alias("text"))
+                            F.col(text_column).cast("string").alias("text"), *keep)
+    carried = columns_ddl(documents, keep)
     partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (rows.mapInArrow(_normalised, "row long, doc_id long, n_chars long, head binary, mark long, content binary")
+    ordered = (rows.mapInArrow(_normalised, "row long, doc_id long, n_chars long, head binary, mark long, content binary" + carried)
                .repartitionByRange(partitions, "head", "mark", "doc_id")
                .sortWithinPartitions("head", "mark", "content"))
-    runs = checkpointed(ordered.select("row", "doc_id", "n_chars", "content").mapInArrow(
-        _runs, "row long, doc_id long, n_chars long, text_sha256 string").withColumn("part", F.spark_partition_id()))
+    runs = checkpointed(ordered.select("row", "doc_id", "n_chars", "content", *keep).mapInArrow(
+        _runs, "row long, doc_id long, n_chars long, text_sha256 string" + carried).withColumn("part", F.spark_partition_id()))
     # A text's copies stay apart by partition: only one row for each part of a run meets the others.
     parts = runs.groupBy("text_sha256", "part").agg(
         F.count(F.lit(1)).alias("n"),
@@ -72,4 +74,4 @@ def exact_duplicates(documents: DataFrame, id_column: str = "doc_id", text_colum
     decided = parts.select("text_sha256", "part").join(best, "text_sha256")
     return runs.join(decided, ["text_sha256", "part"]).select(
         "doc_id", F.col("best.doc_id").alias("keep_id"), "group_size",
-        (F.col("row") == F.col("best.row")).alias("kept"), "text_sha256")
+        (F.col("row") == F.col("best.row")).alias("kept"), "text_sha256", *keep)

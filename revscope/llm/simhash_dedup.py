@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revscope.llm.components import connected_components
-from revscope.llm.words import checkpointed, encoded
+from revscope.llm.words import checkpointed, columns_ddl, encoded
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
@@ -152,11 +152,13 @@ def _link_rows(keys: np.ndarray, prints: np.ndarray, max_distance: int) -> pd.Da
 
 
 def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                    shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
+                    shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE, keep: tuple[str, ...] = ()) -> DataFrame:
     """Groups of documents linked by fingerprints that differ in at most ``max_distance`` bits.
 
     Returns one row per input row: ``doc_id``, ``fingerprint`` (16 hexadecimal
-    digits) and ``component_id``, the smallest id reachable over links. Only A-Z
+    digits), ``component_id``, the smallest id reachable over links, ``root``, a
+    number that names the group also where ids repeat or are null, and the input
+    columns that ``keep`` names. Only A-Z
     are lower-cased. A null or blank text has fingerprint zero and is linked
     like any other. Null ids get a component but never name one, unless no
     member has an id. Other input columns are not read.
@@ -164,10 +166,10 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     def prints_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             prints = np.array([fingerprint(t, shingle_words) for t in pdf["text"]], np.uint64)
-            yield pd.DataFrame({"doc_id": pdf["doc_id"].astype("Int64"), "print": prints.view(np.int64)})
+            yield pd.DataFrame({"doc_id": pdf["doc_id"].astype("Int64"), "print": prints.view(np.int64), **{c: pdf[c] for c in keep}})
 
-    rows = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
-    prints = checkpointed(rows.mapInPandas(prints_of, "doc_id long, print long"))
+    rows = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"), *keep)
+    prints = checkpointed(rows.mapInPandas(prints_of, "doc_id long, print long" + columns_ddl(documents, keep)))
     distinct = checkpointed(prints.groupBy("print").agg(F.min("doc_id").alias("first_id")))
     partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     links = (distinct.select("print").mapInPandas(lambda b: _replicated(b, max_distance), "anchor long, print long")
@@ -175,6 +177,6 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
              .mapInPandas(lambda b: _compared(b, max_distance), "a long, b long").distinct())
     roots = connected_components(links).withColumnRenamed("node", "print")
     rooted = distinct.join(roots, "print", "left").withColumn("root", F.coalesce("root", "print"))
-    named = rooted.join(rooted.groupBy("root").agg(F.min("first_id").alias("component_id")), "root").select("print", "component_id")
+    named = rooted.join(rooted.groupBy("root").agg(F.min("first_id").alias("component_id")), "root").select("print", "component_id", "root")
     return prints.join(named, "print").select(
-        "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+        "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id", "root", *keep)

@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revscope.llm.words import checkpointed, encoded
+from revscope.llm.words import checkpointed, columns_ddl, encoded
 
 WEIGHTS = (1, 2, 3)
 MAX_REPEATS = 3
@@ -77,7 +77,7 @@ def _solve_tilts(counts: DataFrame, sources: pd.DataFrame, max_repeats: float) -
     return tilt
 
 
-def _copies(pdf: pd.DataFrame, max_repeats: int) -> pd.DataFrame:
+def _copies(pdf: pd.DataFrame, max_repeats: int, keep: tuple[str, ...] = ()) -> pd.DataFrame:
     """Whole copies for one cell: each document rounds so as to cancel the error left by larger ones."""
     pdf = pdf.sort_values(["size", "doc_id", "row"], ascending=[False, True, True])
     size = pdf["size"].to_numpy(np.int64)
@@ -92,29 +92,31 @@ def _copies(pdf: pd.DataFrame, max_repeats: int) -> pd.DataFrame:
             owed -= int(copies[i]) * s
         else:
             copies[i] = 1
-    return pdf.assign(copies=copies, rate=rate)[["row", "doc_id", "size", "source_no", "rate", "copies"]]
+    return pdf.assign(copies=copies, rate=rate)[["row", "doc_id", "size", "source_no", "rate", "copies", *keep]]
 
 
 def mix_sources(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source",
-                weights: tuple[float, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS) -> DataFrame:
+                weights: tuple[float, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS, keep: tuple[str, ...] = ()) -> DataFrame:
     """How many copies of each document the mix takes.
 
     A document's size is its number of words (null text: 0). Sources in code
     point order, null last, weigh ``weights`` in turn and share the size of all
     documents; a target stops at ``max_repeats`` times its source's size.
     Returns one row per input row: ``doc_id``, ``size``, ``source_size``,
-    ``target``, ``taken`` (``copies * size``), ``copies`` and ``rate``. Documents
+    ``target``, ``taken`` (``copies * size``), ``copies``, ``rate`` and the input columns
+    that ``keep`` names. Documents
     without words are taken once and count nothing. Reruns give the same copies,
     except which of several rows with equal id and size is repeated.
     """
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             yield pd.DataFrame({"row": pdf["row"], "doc_id": pdf["doc_id"].astype("Int64"), "source": pdf["source"],
-                                "size": [len(encoded(t).split()) for t in pdf["text"]]})
+                                "size": [len(encoded(t).split()) for t in pdf["text"]], **{c: pdf[c] for c in keep}})
 
     rows = documents.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).cast("long").alias("doc_id"),
-                            F.col(source_column).cast("string").alias("source"), F.col(text_column).alias("text"))
-    sized = checkpointed(rows.mapInPandas(measure, "row long, doc_id long, source string, size long"))
+                            F.col(source_column).cast("string").alias("source"), F.col(text_column).alias("text"), *keep)
+    carried = columns_ddl(documents, keep)
+    sized = checkpointed(rows.mapInPandas(measure, "row long, doc_id long, source string, size long" + carried))
     found = sized.groupBy("source").agg(F.sum("size"), F.count(F.lit(1))).collect()
     sources = pd.DataFrame(sorted((tuple(r) for r in found), key=lambda r: (r[0] is None, r[0] or "")),
                            columns=["source", "source_size", "n_docs"])
@@ -128,7 +130,8 @@ def mix_sources(documents: DataFrame, id_column: str = "doc_id", text_column: st
     tilt = _solve_tilts(counts, sources, max_repeats) if len(sources) else np.zeros(0)
     tilts = documents.sparkSession.createDataFrame([(i, float(t)) for i, t in enumerate(tilt)], "source_no long, tilt double")
     copies = (placed.join(F.broadcast(tilts), "source_no")
-              .groupBy("source_no", F.pmod(F.xxhash64("doc_id"), F.col("cells")).alias("cell"))
-              .applyInPandas(lambda pdf: _copies(pdf, max_repeats), "row long, doc_id long, size long, source_no long, rate double, copies long"))
+              .groupBy("source_no", F.pmod(F.xxhash64(F.coalesce("doc_id", "row")), F.col("cells")).alias("cell"))
+              .applyInPandas(lambda pdf: _copies(pdf, max_repeats, keep),
+                             "row long, doc_id long, size long, source_no long, rate double, copies long" + carried))
     return copies.join(F.broadcast(numbered), "source_no").select(
-        "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies", "rate")
+        "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies", "rate", *keep)

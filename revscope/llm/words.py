@@ -25,6 +25,11 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def columns_ddl(df: DataFrame, names: tuple[str, ...]) -> str:
+    """The named columns of ``df`` as the end of a schema in DDL."""
+    return "".join(f", `{f.name}` {f.dataType.simpleString()}" for n in names for f in [df.schema[n]])
+
+
 def encoded(text: object) -> bytes:
     """UTF-8 of a text; a null counts as empty."""
     return text.encode("utf-8", "replace") if isinstance(text, str) else b""
