@@ -3,14 +3,15 @@
 ``STAGES`` lists the stages in order. Each is a function of
 ``(spark, docs, tables_dir)`` and returns a DataFrame that is written as Parquet
 and read again as the next stage's ``docs``. All but the last return the
-columns of ``docs``. Rows that share a ``doc_id`` count as one document: they
-stay, go or repeat together.
+columns of ``docs``, whatever further ones there are. Every row is a document of
+its own, also where ids repeat or are null: of equal rows one stays.
 """
 
 from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,9 +24,20 @@ from revscope.session import checkpoint_root
 from revscope.sources.tables import read_table
 
 
-def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    kept = ids.select(F.col("doc_id").alias("kept_id"))
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
+def _placed(docs: DataFrame) -> DataFrame:
+    """Each row of ``docs`` as ``doc`` beside its ``place``, the file and row number that name it in every later read."""
+    try:
+        file = docs.metadataColumn("_metadata")
+        return docs.select(F.struct("*").alias("doc"), F.concat_ws(":", file["row_index"], file["file_path"]).alias("place"))
+    except AnalysisException:
+        # Not read from Parquet: rows get a place by being written.
+        path = f"{checkpoint_root(docs.sparkSession)}/corpus-rows-{uuid.uuid4().hex}"
+        docs.write.parquet(path)
+        return _placed(docs.sparkSession.read.parquet(path))
+
+
+def _texts(placed: DataFrame) -> DataFrame:
+    return placed.select("doc.doc_id", "doc.text", "doc.source", "place")
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -36,19 +48,24 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of equal texts."""
-    return _only(docs, exact_duplicates(docs).where("kept"))
+    placed = _placed(docs)
+    kept = exact_duplicates(_texts(placed), keep=("place",)).where("kept")
+    return placed.join(kept.select("place"), "place", "left_semi").select("doc.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the first document of each group with linked fingerprints."""
-    return _only(docs, near_duplicates(docs).where("doc_id <=> component_id"))
+    placed = _placed(docs)
+    groups = near_duplicates(_texts(placed), keep=("place",)).groupBy("root")
+    first = groups.agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "place")).alias("first"))
+    return placed.join(first.select("first.place"), "place", "left_semi").select("doc.*")
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeat or leave out documents so that every source reaches its share of words."""
-    copies = mix_sources(docs).groupBy(F.col("doc_id").alias("mixed_id")).agg(F.max("copies").alias("mixed_copies")).where("mixed_copies > 0")
-    taken = docs.join(copies, docs["doc_id"].eqNullSafe(copies["mixed_id"]))
-    return taken.withColumn("mixed_copy", F.explode(F.sequence(F.lit(1), "mixed_copies"))).select(*(docs[c] for c in docs.columns))
+    placed = _placed(docs)
+    copies = mix_sources(_texts(placed), keep=("place",)).where("copies > 0").select("place", "copies")
+    return placed.join(copies, "place").select("doc", F.explode(F.sequence(F.lit(1), "copies"))).select("doc.*")
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
