@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from revscope.functions.dates import week_start
 from revscope.functions.lexicon import POSITIVE
-from revscope.functions.numbers import exact_sum, round_ratio
+from revscope.functions.numbers import INT38, VALUE_SCALE, exact_sum, round_ratio
 from revscope.operators.filters import scope_products
 from revscope.operators.metrics import most_reviewed_products
 
@@ -167,8 +167,8 @@ def top_product_price_series(df: DataFrame, n: int = 5, top: DataFrame | None =
 PRICE_MOVER_COLUMNS = ("rank int, product_name string, latest_week date, latest_avg_price double, "
                        "prev_week date, prev_avg_price double, change_pct double")
 
-# Decimals of a price that count; more would leave no room for products of sums and counts.
-PRICE_DECIMALS = 6
+# Up to here a sum of whole price units times a count leaves room for the rounding steps.
+MOST_EXACT = 1e33
 
 
 def price_movers(df: DataFrame, top_n: int = 5) -> DataFrame:
@@ -177,17 +177,17 @@ def price_movers(df: DataFrame, top_n: int = 5) -> DataFrame:
     Weekly means are over dated rows with a positive price (a zero price is
     a missing value in review feeds, not a sale at no cost); the change is
     ``100 * (latest - prev) / prev`` on exact means, rounded half to even to
-    1 decimal (means to 2). Products with fewer than two priced weeks, or a
+    1 decimal (means to 2); weeks of tens of millions of prices for one product
+    are compared in double precision. Products with fewer than two priced weeks, or a
     zero mean in the earlier week, are skipped. Ranked by the rounded
     absolute change, then name.
     """
     if not all(c in df.columns for c in ("review_date", "price", "product_name")):
         return df.sparkSession.createDataFrame([], PRICE_MOVER_COLUMNS)
-    scale = 10 ** PRICE_DECIMALS
     weekly = (df.filter(F.col("review_date").isNotNull() & (F.col("price") > 0)
                         & F.col("product_name").isNotNull())
                 .groupBy("product_name", week_start(F.col("review_date")).alias("week"))
-                .agg(exact_sum(F.col("price"), PRICE_DECIMALS).alias("_s"), F.count(F.lit(1)).alias("_n")))
+                .agg(exact_sum(F.col("price")).alias("_s"), F.count(F.lit(1)).cast(INT38).alias("_n")))
     w = Window.partitionBy("product_name").orderBy(F.col("week").desc())
     last_two = weekly.withColumn("_i", F.row_number().over(w)).filter(F.col("_i") <= 2)
     paired = (last_two.groupBy("product_name")
@@ -197,13 +197,17 @@ def price_movers(df: DataFrame, top_n: int = 5) -> DataFrame:
               .filter((F.col("_weeks") == 2) & (F.col("b._s") != 0)))
     sa, na, sb, nb = F.col("a._s"), F.col("a._n"), F.col("b._s"), F.col("b._n")
     # change = 100 (sa/na - sb/nb) / (sb/nb) = 100 (sa nb - sb na) / (na sb)
+    rough_a, rough_b = sa.cast("double") / na.cast("double"), sb.cast("double") / nb.cast("double")
+    fits = F.greatest(sa.cast("double") * nb.cast("double"), sb.cast("double") * na.cast("double")) < MOST_EXACT
+    unit = F.lit(10 ** VALUE_SCALE)
     moves = paired.select(
         "product_name",
         F.col("a.week").alias("latest_week"),
-        round_ratio(sa, na * F.lit(scale), 2).alias("latest_avg_price"),
+        round_ratio(sa, na * unit, 2).alias("latest_avg_price"),
         F.col("b.week").alias("prev_week"),
-        round_ratio(sb, nb * F.lit(scale), 2).alias("prev_avg_price"),
-        round_ratio((sa * nb - sb * na) * 100, na * sb, 1).alias("change_pct"))
+        round_ratio(sb, nb * unit, 2).alias("prev_avg_price"),
+        F.when(fits, round_ratio((sa * nb - sb * na) * 100, na * sb, 1))
+         .otherwise(F.bround(100 * (rough_a - rough_b) / rough_b, 1)).alias("change_pct"))
     order = [F.abs(F.col("change_pct")).desc(), F.col("product_name").asc()]
     top = moves.orderBy(*order).limit(top_n)
     return (top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))

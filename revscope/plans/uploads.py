@@ -101,16 +101,17 @@ def activate_and_write(uploads: DataFrame, stop_words: DataFrame | None, out_dir
     """Activate every upload and write its review set, audit and index below ``out_dir``.
 
     The active sets are written partitioned by ``upload_id`` (one folder per
-    uploaded file); the written table is read back for the audit and index. A
+    uploaded file); small uploads share a task and a large one is split over
+    several. The written table is read back for the audit and index. A
     one-row ``meta`` table, written last, says what they were built from.
     """
     spark = uploads.sparkSession
     built_from = _built_from(uploads, stop_words)
     _write_meta(spark, out_dir, "")
-    write_table(activate_uploads(uploads).repartition(UPLOAD_KEY), f"{out_dir}/active", partition_by=[UPLOAD_KEY])
+    write_table(activate_uploads(uploads).hint("rebalance", F.col(UPLOAD_KEY)), f"{out_dir}/active", partition_by=[UPLOAD_KEY])
     active = _by_upload(spark, f"{out_dir}/active")
     write_table(audit_uploads(uploads, active), f"{out_dir}/audit")
-    write_table(upload_index(active, stop_words).repartition(UPLOAD_KEY), f"{out_dir}/index", partition_by=[UPLOAD_KEY])
+    write_table(upload_index(active, stop_words).hint("rebalance", F.col(UPLOAD_KEY)), f"{out_dir}/index", partition_by=[UPLOAD_KEY])
     _write_meta(spark, out_dir, f"{built_from}:{_stored_files(spark, out_dir)}")
     return active
 

@@ -13,7 +13,7 @@ from revscope.operators.competition import competitive_position, complaint_terms
 from revscope.operators.profiles import describe_reviews, numeric_histogram
 from revscope.operators.quality import review_quality_flags
 from revscope.operators.retrieval import fit_index
-from revscope.operators.trends import sentiment_movers
+from revscope.operators.trends import price_movers, sentiment_movers
 from revscope.sources.index_store import load_index, save_index
 from revscope.sources.store import load_review_store
 from revscope.streaming import ingest
@@ -113,3 +113,15 @@ def test_described_columns(spark):
     assert tuple(got["price"])[1:3] == (4, None)
     assert [got["price"][c] for c in ("mean", "min", "p25", "p50", "p75", "max")] == [3.75, 1.0, 1.75, 2.0, 4.0, 10.0]
     assert (got["stars"]["count"], got["stars"]["p50"]) == (0, None)
+
+
+def test_price_movers_by_hand(spark):
+    """Prices are made up. Weeks start on 5, 12 and 19 January 2026."""
+    rows = [("Lamp", 5, 99.0), ("Lamp", 12, 10.0), ("Lamp", 13, 20.0), ("Lamp", 19, 18.0), ("Lamp", 20, 0.0), ("Lamp", 21, None),
+            ("Fan", 12, 40.0), ("Fan", 19, 30.0), ("Tiny", 5, 0.00000002), ("Tiny", 19, 0.00000003), ("Once", 5, 7.0), (None, 5, 1.0), (None, 12, 9.0)]
+    df = spark.createDataFrame([(p, dt.datetime(2026, 1, day), price) for p, day, price in rows], "product_name string, review_date timestamp_ntz, price double")
+    third, second, first = dt.date(2026, 1, 19), dt.date(2026, 1, 12), dt.date(2026, 1, 5)
+    assert [tuple(r) for r in price_movers(df).collect()] == [
+        (1, "Tiny", third, 0.0, first, 0.0, 50.0), (2, "Fan", third, 30.0, second, 40.0, -25.0), (3, "Lamp", third, 18.0, second, 15.0, 20.0)]
+    wide = df.where("product_name = 'Fan'").withColumn("price", F.col("price") * 1e11).withColumn("_", F.explode(F.sequence(F.lit(1), F.lit(2000))))
+    assert price_movers(wide).first().change_pct == -25.0

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 
 from pyspark.ml import PipelineModel
@@ -116,3 +117,21 @@ def test_feed_is_merged_without_what_the_store_holds(spark, scratch):
         merge.start_merge(ingest.feed_stream(spark, f"{scratch}/feed", rows.schema, 1), store, f"{scratch}/out", f"{scratch}/progress").awaitTermination()
     got = {r.review_id: r.sentiment for r in merge.merged_reviews(spark, f"{scratch}/out").collect()}
     assert got == {1: "NEGATIVE", 4: "POSITIVE"}
+
+
+def test_one_large_upload_is_written_by_several_tasks(spark, scratch):
+    """Reviews are made up; upload 1 holds nearly all of them."""
+    raw = spark.range(20_000).selectExpr(
+        "if(id < 19990, 1L, id) AS upload_id", "id AS line_no", "concat('product ', id % 50) AS product_name",
+        "concat('review ', sha2(string(id), 512)) AS review_text", "5.0D AS star_rating", "'2026-01-05' AS review_date").repartition(8)
+    sizes = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "200k"}
+    before = {k: spark.conf.get(k) for k in sizes}
+    try:
+        for k, v in sizes.items():
+            spark.conf.set(k, v)
+        active = uploads.activate_and_write(raw, None, scratch)
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    files = {i: len(glob.glob(f"{scratch}/active/upload_id={i}/part*")) for i in (1, 19995)}
+    assert active.count() == 20_000 and files[1] > 1 and files[19995] == 1
