@@ -23,7 +23,6 @@ from revscope.operators.retrieval import (
     normalise_weights,
     search_corpus,
     term_counts,
-    terms_per_row,
     usable_questions,
     with_lowest_ids,
 )
@@ -79,11 +78,8 @@ def upload_index(active: DataFrame, stop_words: DataFrame | None, max_terms: int
     if "review_text" not in active.columns:
         return active.sparkSession.createDataFrame(
             [], "upload_id bigint, line_no bigint, term string, tf bigint, idf double, weight double")
-    docs = (search_corpus(active.withColumn("_doc", F.struct(UPLOAD_KEY, LINE_KEY)), "_doc")
-            .repartition("_doc"))
-    terms = terms_per_row(docs, "_doc", "corpus", stop_words)
-    counts = terms.groupBy("_doc", "term").agg(F.count(F.lit(1)).alias("tf"))
-    counts = counts.withColumn(UPLOAD_KEY, F.col(f"_doc.{UPLOAD_KEY}"))
+    docs = search_corpus(active.withColumn("_doc", F.struct(UPLOAD_KEY, LINE_KEY)), "_doc")
+    counts = term_counts(docs, stop_words, "_doc").withColumn(UPLOAD_KEY, F.col(f"_doc.{UPLOAD_KEY}"))
     n_docs = active.groupBy(UPLOAD_KEY).agg(F.count(F.lit(1)).alias("_n"))
     stats = counts.groupBy(UPLOAD_KEY, "term").agg(F.sum("tf").alias("total"), F.count(F.lit(1)).alias("doc_freq"))
     w = Window.partitionBy(UPLOAD_KEY).orderBy(F.desc("total"), F.asc("term"))
