@@ -11,7 +11,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from revscope.llm.encoding import VOCABULARY
-from revscope.llm.packing import END_OF_TEXT, best_fit_decreasing, pack_documents
+from revscope.llm.packing import END_OF_TEXT, best_fit_decreasing, byte_encoder, pack_documents
 
 PATH = os.path.join(os.environ.get("TOKENIZER_DIR", ""), VOCABULARY)
 needs_vocabulary = pytest.mark.skipif(not os.path.exists(PATH), reason="TOKENIZER_DIR holds no vocabulary")
@@ -45,6 +45,20 @@ def test_best_fit_equals_full_search():
             assert sorted(rooms) == brute_best_fit(lengths, capacity)
 
 
+@needs_vocabulary
+def test_new_words_are_encoded_in_two_calls(monkeypatch):
+    library, encoder = Tokenizer.from_file(PATH), byte_encoder.__wrapped__(PATH)
+    words = ["Don't", "x_1", "42.5%", "<|endoftext|>", "a<|b", "Čeština", "ÀÉß'll", "ﬁn", "İstanbul", "ΑΣ", "🙂", "\x85", "!" * 3000, "é" * 1500,
+             *(f"w{i}-é{i % 7}" for i in range(2000))]
+    splits = []
+    plainly = type(encoder)._remember_plain
+    monkeypatch.setattr(type(encoder), "_remember_plain", lambda self, new: splits.append(len(new)) or plainly(self, new))
+    found = list(encoder.ids([" ".join(words), *words]))
+    assert len(splits) == 1 and splits[0] > 2000
+    for text, ids in zip([" ".join(words), *words], found, strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 @needs_vocabulary
 def test_documents(spark):
     library = Tokenizer.from_file(PATH)
