@@ -46,3 +46,12 @@ def test_documents(spark):
     assert all((rows[i].n_tokens, " ".join(map(str, rows[i].token_ids)), rows[i].decoded) == expected(t) for i, t in enumerate(ODD))
     assert rows[99].n_tokens == 50_000
     assert encode_documents(df.limit(0), digest_only=True).count() == 0
+
+
+def test_new_words_of_many_texts_are_encoded_at_once(monkeypatch):
+    encoder, calls = Encoder(PATH), []
+    remember = Encoder._remember
+    monkeypatch.setattr(Encoder, "_remember", lambda self, words: calls.append(len(words)) or remember(self, words))
+    texts = [*ODD, *(f"lamp{i} Don't-{i}" for i in range(300))]
+    assert list(encoder.encode_all(texts)) == [expected(t) for t in texts]
+    assert len(calls) == 1

@@ -10,8 +10,8 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from revscope.llm.encoding import VOCABULARY
-from revscope.llm.packing import END_OF_TEXT, best_fit_decreasing, byte_encoder, pack_documents
+from revscope.llm.encoding import VOCABULARY, encoder_for
+from revscope.llm.packing import END_OF_TEXT, best_fit_decreasing, pack_documents
 
 PATH = os.path.join(os.environ.get("TOKENIZER_DIR", ""), VOCABULARY)
 needs_vocabulary = pytest.mark.skipif(not os.path.exists(PATH), reason="TOKENIZER_DIR holds no vocabulary")
@@ -47,7 +47,7 @@ def test_best_fit_equals_full_search():
 
 @needs_vocabulary
 def test_new_words_are_encoded_in_two_calls(monkeypatch):
-    library, encoder = Tokenizer.from_file(PATH), byte_encoder.__wrapped__(PATH)
+    library, encoder = Tokenizer.from_file(PATH), encoder_for.__wrapped__(PATH)
     words = ["Don't", "x_1", "42.5%", "<|endoftext|>", "a<|b", "Čeština", "ÀÉß'll", "ﬁn", "İstanbul", "ΑΣ", "🙂", "\x85", "!" * 3000, "é" * 1500,
              *(f"w{i}-é{i % 7}" for i in range(2000))]
     splits = []
