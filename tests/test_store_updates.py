@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -96,3 +97,21 @@ def test_similar_products(spark):
     df = spark.createDataFrame(reviews, "review_id long, product_name string, product_type string, review_text string")
     got = [tuple(r)[:3] for r in competition.similar_products(df, None).collect()]
     assert sorted(got) == [("Lamp A", 1, "Lamp B"), ("Lamp B", 1, "Lamp A")]
+
+
+def test_products_are_compared_across_blocks(spark):
+    rng = random.Random(3)
+    weights = {f"p{i}": {t: rng.random() for t in rng.sample(range(12), 4)} for i in range(40)}
+    rows = [("lamp" if i % 4 else "desk", name, list(w), list(w.values())) for i, (name, w) in enumerate(weights.items())]
+    products = spark.createDataFrame(rows, "product_type string, product_name string, number array<long>, weight array<double>")
+    found = competition.closest_in_blocks(products, 2, block=5)
+    # 30 lamps in 7 blocks and 10 desks in 3: each product keeps two of each block, not all pairs.
+    assert found.count() <= 2 * (30 * 7 + 10 * 3)
+    types = {name: kind for kind, name, *_ in rows}
+    best = {}
+    for r in found.collect():
+        best.setdefault(r.product_name, []).append((-r.similarity, r.similar_product))
+    for name, own in weights.items():
+        scores = [(-sum(w * own.get(t, 0) for t, w in weights[o].items()), o) for o in weights if o != name and types[o] == types[name]]
+        expected = sorted(x for x in scores if x[0] < 0)[:2]
+        assert [o for _, o in sorted(best.get(name, []))[:2]] == [o for _, o in expected]
